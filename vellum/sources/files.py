@@ -2,6 +2,8 @@
 
 Paths in listings and routing plans are relative to a store root URI (``file:///...``,
 ``s3://bucket``, ``gs://bucket``, ``hdfs://...``) that :mod:`pyarrow.fs` understands.
+The functions shipped to executors are closures that import only pyarrow and pandas, so
+workers need nothing but those libraries.
 """
 
 from __future__ import annotations
@@ -13,38 +15,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 
-def _store(root: str):
-    from pyarrow import fs as pafs
-
-    filesystem, base = pafs.FileSystem.from_uri(root)
-    return filesystem, base.rstrip("/")
-
+def _mover(store_root: str):
+    """A ``mapInPandas`` function that moves each plan row's file and reports the outcome."""
 
-def move_one(filesystem, base: str, source: str, destination: str) -> tuple[bool, str | None]:
-    """Move one file; safe to repeat after a lost task.
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(store_root)
+        base = base.rstrip("/")
+
+        def move_one(source: str, destination: str) -> tuple[bool, str | None]:
+            # Safe to repeat after a lost task: a source that is gone while the
+            # destination exists counts as already moved.  The file is renamed by the
+            # file system (copy and delete on object stores); nothing else is removed,
+            # and a failure leaves the source where it was.
+            src, dst = f"{base}/{source}", f"{base}/{destination}"
+            try:
+                if filesystem.get_file_info(src).type == pafs.FileType.NotFound:
+                    if filesystem.get_file_info(dst).type == pafs.FileType.File:
+                        return True, None
+                    return False, "source not found"
+                filesystem.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+                filesystem.move(src, dst)
+                if filesystem.get_file_info(dst).type != pafs.FileType.File:
+                    return False, "destination missing after move"
+                return True, None
+            except Exception as exc:  # one file's failure must not fail the run
+                return False, f"{type(exc).__name__}: {exc}"
 
-    A source that is gone while the destination exists counts as already moved.  The
-    file is renamed by the file system (a copy and delete on object stores); nothing else
-    is removed, and a failure leaves the source where it was.
-    """
-    from pyarrow import fs as pafs
+        for batch in batches:
+            results = [move_one(s, d) for s, d in zip(batch["source"], batch["destination"])]
+            batch = batch.copy()
+            batch["moved"] = [r[0] for r in results]
+            batch["move_error"] = [r[1] for r in results]
+            yield batch
 
-    src = f"{base}/{source}"
-    dst = f"{base}/{destination}"
-    try:
-        src_info = filesystem.get_file_info(src)
-        if src_info.type == pafs.FileType.NotFound:
-            if filesystem.get_file_info(dst).type == pafs.FileType.File:
-                return True, None
-            return False, "source not found"
-        parent = dst.rsplit("/", 1)[0]
-        filesystem.create_dir(parent, recursive=True)
-        filesystem.move(src, dst)
-        if filesystem.get_file_info(dst).type != pafs.FileType.File:
-            return False, "destination missing after move"
-        return True, None
-    except Exception as exc:  # one file's failure must not fail the run
-        return False, f"{type(exc).__name__}: {exc}"
+    return run
 
 
 def move_files(plan: DataFrame, store_root: str) -> DataFrame:
@@ -58,48 +64,45 @@ def move_files(plan: DataFrame, store_root: str) -> DataFrame:
         list(plan.schema.fields)
         + [StructField("moved", BooleanType(), False), StructField("move_error", StringType(), True)]
     )
+    return plan.repartition("source").mapInPandas(_mover(store_root), out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _store(store_root)
+
+def _walker(store_root: str):
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(store_root)
+        base = base.rstrip("/")
         for batch in batches:
-            results = [move_one(filesystem, base, s, d) for s, d in zip(batch["source"], batch["destination"])]
-            batch = batch.copy()
-            batch["moved"] = [r[0] for r in results]
-            batch["move_error"] = [r[1] for r in results]
-            yield batch
+            rows = []
+            for root in batch["root"]:
+                info = filesystem.get_file_info(f"{base}/{root}")
+                if info.type == pafs.FileType.File:
+                    infos = [info]
+                else:
+                    infos = filesystem.get_file_info(pafs.FileSelector(f"{base}/{root}", recursive=True))
+                for item in infos:
+                    if item.type == pafs.FileType.File:
+                        rel = item.path[len(base) + 1:]
+                        rows.append((rel, rel.rsplit("/", 1)[-1], item.size, item.mtime))
+            yield pd.DataFrame(rows, columns=["path", "file_name", "size_bytes", "modified_at"])
 
-    return plan.repartition("source").mapInPandas(run, out_schema)
+    return walk
 
 
-def list_objects(spark, store_root: str, prefix: str, partitions: int | None = None) -> DataFrame:
-    """Every object under ``prefix`` (recursively) as ``path, file_name, size_bytes, modified_at``.
+def list_objects(spark, store_root: str, prefix: str) -> DataFrame:
+    """Every object under ``prefix`` (recursively): ``path, file_name, size_bytes, modified_at``.
 
     Unlike the ``binaryFile`` source this keeps zero-byte objects and names starting with
-    ``_``.  Top-level folders are listed in parallel, one task per folder.
+    ``_``.  The entries directly under ``prefix`` are listed on the driver (one level only)
+    and each is walked by its own task.
     """
     from pyarrow import fs as pafs
 
-    filesystem, base = _store(store_root)
+    filesystem, base = pafs.FileSystem.from_uri(store_root)
+    base = base.rstrip("/")
     top = filesystem.get_file_info(pafs.FileSelector(f"{base}/{prefix}".rstrip("/"), allow_not_found=True))
     roots = [info.path[len(base) + 1:] for info in top]
     schema = "path string, file_name string, size_bytes bigint, modified_at timestamp"
-    seeds = spark.createDataFrame([(r,) for r in roots] or [("",)], "root string")
-    if not roots:
-        seeds = seeds.limit(0)
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fsys, b = _store(store_root)
-        for batch in batches:
-            rows = []
-            for root in batch["root"]:
-                info = fsys.get_file_info(f"{b}/{root}")
-                infos = [info] if info.type == pafs.FileType.File else fsys.get_file_info(
-                    pafs.FileSelector(f"{b}/{root}", recursive=True)
-                )
-                for item in infos:
-                    if item.type == pafs.FileType.File:
-                        rel = item.path[len(b) + 1:]
-                        rows.append((rel, rel.rsplit("/", 1)[-1], item.size, item.mtime))
-            yield pd.DataFrame(rows, columns=["path", "file_name", "size_bytes", "modified_at"])
-
-    return seeds.repartition(partitions or max(1, min(len(roots), 1000))).mapInPandas(walk, schema)
+    seeds = spark.createDataFrame([(r,) for r in roots], "root string")
+    return seeds.repartition(max(1, min(len(roots), 1000))).mapInPandas(_walker(store_root), schema)
