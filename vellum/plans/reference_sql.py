@@ -336,11 +336,6 @@ ORDER_CHANGE_HISTORY = (
 
 # -- landing profiles --------------------------------------------------------------------
 
-LAND_RAW_TABLES = " UNION ALL ".join(
-    f"SELECT '{name}' AS entity, _ingest_date, count(*) AS line_count FROM landing_{name} GROUP BY _ingest_date"
-    for name in _ENTITIES
-)
-
 DUPLICATE_LANDING_KEYS = " UNION ALL ".join(
     f"SELECT '{name}' AS entity, {cols[0]} AS record_id, _ingest_date, count(*) AS line_count, "
     f"count(DISTINCT ({', '.join(cols)})) AS distinct_versions FROM landing_{name} "
@@ -533,7 +528,6 @@ BY_QUERY = {
     "late_arriving_orders": LATE_ARRIVING_ORDERS,
     "stale_overwrites": STALE_OVERWRITES,
     "order_change_history": ORDER_CHANGE_HISTORY,
-    "land_raw_tables": LAND_RAW_TABLES,
     "duplicate_landing_keys": DUPLICATE_LANDING_KEYS,
     "landing_parse_rejects": LANDING_PARSE_REJECTS,
     "list_landing_documents": LIST_LANDING_DOCUMENTS,
