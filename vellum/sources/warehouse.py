@@ -16,12 +16,12 @@ disks, HDFS and object stores.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from vellum import schemas
 from vellum.functions import utc_date
@@ -33,7 +33,7 @@ class Layout:
 
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
-    derived: dict[str, Column] = field(default_factory=dict)
+    derived: dict[str, Callable[[], Column]] = field(default_factory=dict)
 
 
 def _layouts() -> dict[str, Layout]:
@@ -48,7 +48,7 @@ def _layouts() -> dict[str, Layout]:
     out.update(
         {
             "dq_failures": Layout(
-                partition_by=("checked_date", "run_id"), derived={"checked_date": utc_date("checked_at")}
+                partition_by=("checked_date", "run_id"), derived={"checked_date": lambda: utc_date("checked_at")}
             ),
             "pdf_index": Layout(
                 partition_by=("run_id",), cluster_by=("order_id", "status")
@@ -65,11 +65,17 @@ def _layouts() -> dict[str, Layout]:
 LAYOUTS = _layouts()
 
 
-ROUTING_PLAN = StructType.fromDDL(
-    "file_name string, source string, destination string, order_id string, "
-    "filename_order_date string, status string, fetch_error string, run_id string"
+ROUTING_PLAN = StructType(
+    [
+        StructField(name, StringType())
+        for name in (
+            "file_name", "source", "destination", "order_id", "filename_order_date", "status", "fetch_error", "run_id"
+        )
+    ]
+)
+MOVE_OUTCOMES = StructType(
+    list(ROUTING_PLAN.fields) + [StructField("moved", BooleanType()), StructField("move_error", StringType())]
 )
-MOVE_OUTCOMES = StructType(list(ROUTING_PLAN.fields)).add("moved", "boolean").add("move_error", "string")
 
 
 def table_schema(name: str) -> StructType | None:
@@ -93,7 +99,7 @@ def laid_out(df: DataFrame, layout: Layout) -> DataFrame:
     of the rows and merge small ones, so files stay evenly sized under skew.
     """
     for name, expr in layout.derived.items():
-        df = df.withColumn(name, expr)
+        df = df.withColumn(name, expr())
     if layout.partition_by:
         df = df.hint("rebalance", *layout.partition_by)
         return df.sortWithinPartitions(*layout.partition_by, *layout.cluster_by)
