@@ -32,3 +32,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run's intermediate tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the checkpoint root and return it read back.
+
+    Used when several branches of one plan need the same derived table: it is computed
+    once instead of once per branch, and the lineage is cut, so a lost executor only
+    costs the work after this point.
+    """
+    spark = df.sparkSession
+    location = scratch_location(spark, purpose)
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
