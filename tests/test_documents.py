@@ -158,3 +158,31 @@ def test_preflight_names_the_first_empty_input(spark):
     assert docs.preflight(none, none, none).first()["failed_check"] == "orders"
     assert docs.preflight(one, none, none).first()["failed_check"] == "manifest"
     assert docs.preflight(one, one, none).first()["failed_check"] == "landing"
+
+
+def test_fetch_reads_bytes_on_executors_and_reports_missing_files(spark, scratch):
+    store = os.path.join(scratch, "store")
+    _touch(store, "landing/pdfs/a.pdf", "Order ID: O1")
+    df = spark.createDataFrame([("landing/pdfs/a.pdf", "a.pdf"), ("landing/pdfs/gone.pdf", "gone.pdf")],
+                               "path string, file_name string")
+
+    def first_line(content: bytes):
+        return content.decode("utf-8").splitlines()[0]
+
+    from vellum.sources.files import fetch_documents
+
+    got = {r["file_name"]: (r["page1_text"], r["fetch_error"] is not None)
+           for r in fetch_documents(df, f"file://{store}", first_line).collect()}
+    assert got == {"a.pdf": ("Order ID: O1", False), "gone.pdf": (None, True)}
+
+
+def test_missing_pdf_library_is_an_error_not_a_pass():
+    import importlib.util
+
+    import pytest
+
+    from vellum.sources.files import pdf_first_page_text
+
+    if importlib.util.find_spec("pypdf") is None:
+        with pytest.raises(ImportError):
+            pdf_first_page_text(b"%PDF-1.4")

@@ -152,3 +152,33 @@ def test_housekeeping_twice_leaves_one_summary(spark, scratch):
     assert sorted(one) == sorted(two) and one
     wh = Warehouse(spark, wh_root)
     assert wh.read("dq_summary_weekly").count() == len(one)
+
+
+def test_ensure_tables_creates_empty_typed_tables_once(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    created = wh.ensure_tables()
+    assert set(created) == set(ENTITIES) | {"audit_log", "dq_failures", "pdf_index", "dq_summary_weekly"}
+    assert wh.ensure_tables() == []
+    assert wh.read("orders").schema["order_total"].dataType.simpleString() == "decimal(38,9)"
+    assert wh.read("pdf_index").count() == 0
+
+
+def test_document_run_from_the_store_lists_fetches_and_moves(spark, scratch):
+    def first_line(content: bytes):
+        # Stand-in extractor for made-up text files; defined here so it ships by value.
+        text = content.decode("utf-8", "replace")
+        return text.splitlines()[0] if text else None
+
+    land, wh_root, store = f"{scratch}/landing", f"{scratch}/wh", f"{scratch}/store"
+    landing(land, [("2024-01-07", BATCH1), ("2024-01-14", BATCH2)])
+    jobs.structured_load(spark, land, wh_root, "load-1", AS_OF)
+    os.makedirs(f"{store}/landing/pdfs/sub", exist_ok=True)
+    files = {"invoice_O1_20240105.pdf": "Order ID: O1", "sub/invoice_O3_20240107.pdf": "Order ID: O4", "notes.txt": "x"}
+    for rel, text in files.items():
+        with open(f"{store}/landing/pdfs/{rel}", "w") as f:
+            f.write(text + "\n")
+    got = {r["file_name"]: r["status"]
+           for r in jobs.document_run_from_store(spark, wh_root, f"file://{store}", "doc-1", AS_OF, extract=first_line).collect()}
+    assert got == {"invoice_O1_20240105.pdf": "VALID", "invoice_O3_20240107.pdf": "INVALID"}
+    assert os.path.exists(f"{store}/quarantine/pdfs/invoice_O3_20240107.pdf")
+    assert os.path.exists(f"{store}/landing/pdfs/notes.txt")

@@ -24,7 +24,7 @@ from vellum.operators import quality, runs
 from vellum.operators.landing import line_counts
 from vellum.operators.merge import merge_entity
 from vellum.schemas import ENTITIES, STEP_OUTCOMES
-from vellum.sources.files import move_files
+from vellum.sources.files import fetch_documents, list_objects, move_files
 from vellum.sources.landing import read_landing_csv
 from vellum.sources.warehouse import Warehouse
 
@@ -199,6 +199,29 @@ def _finish(wh: Warehouse, store_root: str, run_id: str, as_of: datetime, log: S
     return _run_index(wh, run_id)
 
 
+def document_run_from_store(
+    spark: SparkSession,
+    warehouse_root: str,
+    store_root: str,
+    run_id: str,
+    as_of: datetime,
+    prefix: str = "landing/pdfs",
+    extract=None,
+) -> DataFrame:
+    """A document run over what the store holds under ``prefix``.
+
+    Objects are listed and fetched on executors; only files not yet archived are read, and
+    page-1 text comes from ``extract`` (default: :func:`~vellum.sources.files.pdf_first_page_text`).
+    """
+    listing = list_objects(spark, store_root, prefix)
+    unseen = docs.landing_candidates(listing).join(
+        idx.archived_names(Warehouse(spark, warehouse_root).read_or_empty("pdf_index")), on="file_name", how="left_anti"
+    )
+    fetched = fetch_documents(unseen, store_root, extract) if extract else fetch_documents(unseen, store_root)
+    full = listing.join(fetched.select("path", "page1_text", "fetch_error"), on="path", how="left")
+    return document_run(spark, warehouse_root, full, store_root, run_id, as_of)
+
+
 def resume_document_run(
     spark: SparkSession, warehouse_root: str, store_root: str, run_id: str, as_of: datetime
 ) -> DataFrame:
@@ -236,8 +259,11 @@ def housekeeping(
             if index is not None:
                 wh.replace("pdf_index", idx.reconcile_orphans(index, wh.read_or_empty("orders")))
         with log.step("dq_summary_report"):
-            failures = wh.read_or_empty("dq_failures", None)
-            summary = hk.weekly_dq_summary(failures, ds)
+            failures = wh.read("dq_failures", with_partitions=True)
+            if failures is None:
+                summary = hk.weekly_dq_summary(wh.read_or_empty("dq_failures"), ds)
+            else:
+                summary = hk.weekly_dq_summary(failures, ds, partition_date="checked_date")
             wh.append("dq_summary_weekly", summary)
         with log.step("purge_old_audit_logs"):
             audit = wh.read("audit_log")

@@ -8,7 +8,7 @@ workers need nothing but those libraries.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -106,3 +106,64 @@ def list_objects(spark, store_root: str, prefix: str) -> DataFrame:
     schema = "path string, file_name string, size_bytes bigint, modified_at timestamp"
     seeds = spark.createDataFrame([(r,) for r in roots], "root string")
     return seeds.repartition(max(1, min(len(roots), 1000))).mapInPandas(_walker(store_root), schema)
+
+
+def pdf_first_page_text(content: bytes) -> str | None:
+    """Text of page 1 of a PDF, using ``pypdf``.
+
+    Raises ImportError when the library is missing: silently returning nothing would skip
+    the content check for every file and let mismatched invoices through as VALID.  A file
+    the library cannot parse gives None (page 1 unreadable).
+    """
+    import io
+
+    from pypdf import PdfReader  # imported on the executor
+
+    try:
+        reader = PdfReader(io.BytesIO(content))
+        return reader.pages[0].extract_text() if reader.pages else None
+    except Exception:
+        return None
+
+
+def _fetcher(store_root: str, extract: Callable[[bytes], str | None]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(store_root)
+        base = base.rstrip("/")
+        for batch in batches:
+            texts, errors = [], []
+            for path in batch["path"]:
+                try:
+                    with filesystem.open_input_stream(f"{base}/{path}") as f:
+                        content = f.read()
+                except Exception as exc:  # the file could not be fetched
+                    texts.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}")
+                    continue
+                texts.append(extract(content))
+                errors.append(None)
+            batch = batch.copy()
+            batch["page1_text"] = texts
+            batch["fetch_error"] = errors
+            yield batch
+
+    return run
+
+
+def fetch_documents(
+    listing: DataFrame, store_root: str, extract: Callable[[bytes], str | None] = pdf_first_page_text
+) -> DataFrame:
+    """Read each listed file on an executor and add ``page1_text`` and ``fetch_error``.
+
+    Bytes never leave the task that read them: only the extracted page-1 text is kept.
+    ``extract`` turns a file's bytes into its page-1 text (None when unreadable); it must
+    be importable or picklable for the executors.
+    """
+    out_schema = StructType(
+        [f for f in listing.schema.fields if f.name not in ("page1_text", "fetch_error")]
+        + [StructField("page1_text", StringType(), True), StructField("fetch_error", StringType(), True)]
+    )
+    base = listing.drop(*[c for c in ("page1_text", "fetch_error") if c in listing.columns])
+    return base.repartition("path").mapInPandas(_fetcher(store_root, extract), out_schema)

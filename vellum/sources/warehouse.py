@@ -155,8 +155,14 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return bool(self.versions(table))
 
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
-        """The newest committed version of ``table`` in its declared column order, or None."""
+    def read(
+        self, table: str, schema: StructType | None = None, with_partitions: bool = False
+    ) -> DataFrame | None:
+        """The newest committed version of ``table`` in its declared column order, or None.
+
+        ``with_partitions`` keeps derived partition columns (such as ``checked_date``) so
+        filters on them prune folders.
+        """
         versions = self.versions(table)
         if not versions:
             return None
@@ -169,7 +175,7 @@ class Warehouse:
             for name in extra:
                 full = full.add(name, "string" if name == "run_id" else "date")
             df = reader.schema(full).parquet(self.location(table, versions[-1]))
-            return df.select(*schema.fieldNames())
+            return df.select(*schema.fieldNames(), *(extra if with_partitions else []))
         return reader.parquet(self.location(table, versions[-1]))
 
     def read_or_empty(self, table: str, schema: StructType | None = None) -> DataFrame:
@@ -206,6 +212,15 @@ class Warehouse:
         )
         return target
 
+    def ensure_tables(self) -> list[str]:
+        """Create the curated and operational tables as empty typed versions when absent."""
+        created = []
+        for name in [*schemas.ENTITIES, *schemas.OPS_TABLES]:
+            if not self.exists(name):
+                self.replace(name, self.spark.createDataFrame([], table_schema(name)))
+                created.append(name)
+        return created
+
     def replace_rows(self, table: str, df: DataFrame, keys: Sequence[str]) -> str:
         """New version in which ``df`` replaces every stored row sharing its ``keys``.
 
