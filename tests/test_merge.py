@@ -124,3 +124,18 @@ def test_stale_overwrites_and_late_arrivals(spark):
     assert [(r["order_id"], r["winner_ingest_date"]) for r in stale] == [("O1", D2)]
     late = {r["order_id"]: r["lag_days"] for r in late_arrivals(orders(spark, lines)).collect()}
     assert late == {"O2": (D1 - dt.date(2023, 12, 1)).days}
+
+
+def test_applying_new_batches_equals_one_pass_even_when_a_batch_arrives_late(spark):
+    from vellum.operators.merge import apply_batches
+
+    D3 = dt.date(2024, 1, 21)
+    b1 = [("O1", "C1", "01/02/2024", "new", "10", None, D1), ("O2", "C2", "01/02/2024", "new", "5", None, D1)]
+    b3 = [("O1", "C1", "01/02/2024", "shipped", "10", None, D3)]
+    b2 = [("O1", "C1", "01/02/2024", "pending", "10", None, D2), ("O3", "C3", "01/03/2024", "new", "1", None, D2)]
+    state = apply_batches(ORDERS, None, orders(spark, b1))
+    state = apply_batches(ORDERS, state, orders(spark, b3))
+    state = apply_batches(ORDERS, state, orders(spark, b2))  # older batch applied last
+    one_pass = merge_entity(ORDERS, None, orders(spark, b1 + b2 + b3))
+    assert sorted(state.collect()) == sorted(one_pass.collect())
+    assert {r["order_id"]: r["order_status"] for r in state.collect()}["O1"] == "SHIPPED"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vellum.operators.cleanse import cleanse
 from vellum.operators.dedupe import latest_lines
-from vellum.schemas import Entity
+from vellum.schemas import CURATED_AT, Entity
 
 
 def curated_view(entity: Entity, raw: DataFrame) -> DataFrame:
@@ -45,3 +45,28 @@ def merge_entity(entity: Entity, target: DataFrame | None, raw: DataFrame) -> Da
     if target is None:
         return source
     return upsert(target, source, entity.key)
+
+
+def apply_batches(entity: Entity, target: DataFrame | None, raw_new: DataFrame) -> DataFrame:
+    """Apply only batches not yet applied, with the same result as a pass over all batches.
+
+    The newest line per key among the new batches meets the current row in one full outer
+    join on the key; the row from the later ingestion day wins (``_curated_at`` is that
+    day), so a batch that arrives late never overwrites newer data.  The cost grows with the
+    new batches and one shuffle of the target, not with the whole landing history.
+    Raises when evaluated if a new line has a NULL key.
+    """
+    source = fail_on_null_key(curated_view(entity, raw_new), entity.key, f"landing {entity.name}")
+    if target is None:
+        return source
+    cols = [*entity.columns, CURATED_AT]
+    t = target.select([F.col(c).alias(f"__t_{c}") for c in cols])
+    s = source.select([F.col(c).alias(f"__s_{c}") for c in cols])
+    key = entity.key
+    joined = t.join(s, F.col(f"__t_{key}") == F.col(f"__s_{key}"), "full_outer")
+    take_new = F.col(f"__s_{key}").isNotNull() & (
+        F.col(f"__t_{key}").isNull() | (F.col(f"__s_{CURATED_AT}") >= F.col(f"__t_{CURATED_AT}"))
+    )
+    return joined.select(
+        [F.when(take_new, F.col(f"__s_{c}")).otherwise(F.col(f"__t_{c}")).alias(c) for c in cols]
+    )

@@ -22,7 +22,7 @@ from vellum.operators import housekeeping as hk
 from vellum.operators import index as idx
 from vellum.operators import quality, runs
 from vellum.operators.landing import line_counts
-from vellum.operators.merge import merge_entity
+from vellum.operators.merge import apply_batches
 from vellum.schemas import ENTITIES, STEP_OUTCOMES
 from vellum.sources.files import fetch_documents, list_objects, move_files
 from vellum.sources.landing import read_landing_csv
@@ -86,12 +86,42 @@ def _with_audit(wh: Warehouse, log: StepLog, body: Callable[[], DataFrame]) -> D
 
 
 def land_raw(spark: SparkSession, landing_root: str, wh: Warehouse) -> DataFrame:
-    """Replace each raw table with its landing CSVs; returns lines per entity and batch."""
+    """Load each entity's landing CSVs into its raw table, replacing the ingestion days they
+    hold (other days stay); returns lines per entity and ingestion day.
+
+    Every declared column is selected when writing, so the strict CSV parser checks the
+    field count of every line.
+    """
     for name, entity in ENTITIES.items():
-        wh.replace(f"raw_{name}", read_landing_csv(spark, f"{landing_root.rstrip('/')}/{name}", entity))
+        wh.append(f"raw_{name}", read_landing_csv(spark, f"{landing_root.rstrip('/')}/{name}", entity))
     return line_counts({name: wh.read(f"raw_{name}") for name in ENTITIES})
 
 
+def pending_batches(wh: Warehouse, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per entity, the raw lines of ingestion days not applied to its curated table yet.
+
+    The applied days (one per weekly batch, so a short list) are read on the driver and
+    become a partition filter on the raw table.
+    """
+    applied = wh.read("applied_batches")
+    done: dict[str, list] = {name: [] for name in raw}
+    if applied is not None:
+        for row in applied.select("entity", "_ingest_date").distinct().collect():
+            done.setdefault(row["entity"], []).append(row["_ingest_date"])
+    return {
+        name: df.filter(~F.col("_ingest_date").isin(done[name])) if done[name] else df for name, df in raw.items()
+    }
+
+
+def record_batches(wh: Warehouse, pending: dict[str, DataFrame], run_id: str) -> None:
+    """Remember which ingestion days each curated table now reflects."""
+    days = reduce(
+        DataFrame.unionByName,
+        [df.select(F.lit(name).alias("entity"), "_ingest_date").distinct() for name, df in pending.items()],
+    ).withColumn("run_id", F.lit(run_id))
+    wh.replace_rows("applied_batches", days, ["entity", "_ingest_date"])
+
+
 def null_key_entities(raw: dict[str, DataFrame]) -> list[str]:
     """Entities with a NULL key line, found in one pass that stops at the first hit."""
     probes = [
@@ -115,14 +145,17 @@ def structured_load(
     def body() -> DataFrame:
         with log.step("load_raw_tables"):
             land_raw(spark, landing_root, wh)
-        raw = {name: wh.read(f"raw_{name}") for name in ENTITIES}
+        pending = pending_batches(wh, {name: wh.read(f"raw_{name}") for name in ENTITIES})
         with log.step("check_keys"):
-            bad = null_key_entities(raw)
+            bad = null_key_entities(pending)
             if bad:
                 raise RunFailed(f"NULL keys in landing {', '.join(bad)}; no curated table was changed")
         for name, entity in ENTITIES.items():
             with log.step(f"merge_{name}"):
-                wh.replace(name, merge_entity(entity, wh.read(name), raw[name]))
+                if wh.exists(name) and pending[name].isEmpty():
+                    continue
+                wh.replace(name, apply_batches(entity, wh.read(name), pending[name]))
+        record_batches(wh, pending, run_id)
         with log.step("run_dq_checks"):
             curated = {name: wh.read(name) for name in ENTITIES}
             wh.append("dq_failures", quality.run_checks(curated, run_id, as_of))

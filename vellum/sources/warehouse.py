@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
 from vellum import schemas
 from vellum.functions import utc_date
@@ -56,6 +56,7 @@ def _layouts() -> dict[str, Layout]:
             "audit_log": Layout(cluster_by=("dag_id", "run_id")),
             "dq_summary_weekly": Layout(partition_by=("week_ending",)),
             "routing_plans": Layout(partition_by=("run_id",)),
+            "applied_batches": Layout(partition_by=("entity",)),
             "move_outcomes": Layout(partition_by=("run_id",)),
         }
     )
@@ -78,7 +79,14 @@ MOVE_OUTCOMES = StructType(
 )
 
 
+APPLIED_BATCHES = StructType(
+    [StructField("entity", StringType()), StructField("_ingest_date", DateType()), StructField("run_id", StringType())]
+)
+
+
 def table_schema(name: str) -> StructType | None:
+    if name == "applied_batches":
+        return APPLIED_BATCHES
     if name == "routing_plans":
         return ROUTING_PLAN
     if name == "move_outcomes":
@@ -173,7 +181,7 @@ class Warehouse:
             extra = [f for f in layout.partition_by if f not in schema.fieldNames()]
             full = StructType(list(schema.fields))
             for name in extra:
-                full = full.add(name, "string" if name == "run_id" else "date")
+                full = full.add(name, "date" if name.endswith("date") else "string")
             df = reader.schema(full).parquet(self.location(table, versions[-1]))
             return df.select(*schema.fieldNames(), *(extra if with_partitions else []))
         return reader.parquet(self.location(table, versions[-1]))
