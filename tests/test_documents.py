@@ -186,3 +186,42 @@ def test_missing_pdf_library_is_an_error_not_a_pass():
     if importlib.util.find_spec("pypdf") is None:
         with pytest.raises(ImportError):
             pdf_first_page_text(b"%PDF-1.4")
+
+
+def test_order_archive_status_and_missing_files_against_brute_force(spark):
+    from collections import defaultdict
+
+    from conftest import tables
+    from vellum.plans import documents as plans
+    from vellum.plans.context import DEFAULT_AS_OF, Tables
+
+    t = Tables(spark, tables("sf0.01"))
+    orders = [r["order_id"] for r in t.curated("orders").collect()]
+    manifest = t.curated("pdf_manifest").collect()
+    index = t.table("pdf_index").collect()
+    lines = defaultdict(int)
+    for m in manifest:
+        if m["order_id"] is not None:
+            lines[m["order_id"]] += 1
+    attempts = defaultdict(list)
+    for r in index:
+        if r["order_id"] is not None:
+            attempts[r["order_id"]].append(r)
+    expected = {}
+    for o in orders:
+        rows = attempts.get(o, [])
+        latest = max(rows, key=lambda r: (r["processed_at"], r["run_id"], r["status"]))["status"] if rows else None
+        archived = any(r["status"] == "VALID" for r in rows)
+        state = ("ARCHIVED" if archived else "QUARANTINED" if latest in ("INVALID", "FAILED") else "ORPHAN"
+                 if latest == "ORPHAN" else "EXPECTED" if lines.get(o, 0) > 0 else "NO_INVOICE")
+        expected[o] = (lines.get(o, 0), archived, latest, len(rows), state)
+    got = {r["order_id"]: (r["manifest_lines"], r["archived"], r["latest_status"], r["attempts"], r["state"])
+           for r in plans.order_archive_status(spark, tables("sf0.01")).collect()}
+    assert got == expected
+
+    seen = {r["file_name"] for r in t.table("invoice_files").collect()} | {r["file_name"] for r in index}
+    want = sorted((m["file_name"], m["order_id"]) for m in manifest if m["file_name"] not in seen)
+    got = plans.manifest_without_file(spark, tables("sf0.01")).collect()
+    assert sorted((r["file_name"], r["order_id"]) for r in got) == want
+    day = DEFAULT_AS_OF.date()
+    assert all(r["age_days"] == ((day - r["created_date"]).days if r["created_date"] else None) for r in got)

@@ -93,3 +93,58 @@ def reconcile_orphans(index: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("status")
     )
     return joined.select(*[status.alias(c) if c == "status" else F.col(c) for c in INDEX_COLUMNS])
+
+
+def order_archive_status(orders: DataFrame, manifest: DataFrame, index: DataFrame) -> DataFrame:
+    """Per curated order: how many manifest lines name it, whether an invoice is archived,
+    the status of its latest index attempt, and one state for follow-up lists.
+
+    state: ARCHIVED (a VALID attempt exists), QUARANTINED (latest attempt INVALID or
+    FAILED), ORPHAN (latest attempt ORPHAN), EXPECTED (manifest lines but no attempt yet),
+    NO_INVOICE (neither).  Manifest lines and attempts are reduced per order before the
+    joins, so every join sees one row per order id.
+    """
+    expected = manifest.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("manifest_lines")
+    )
+    ranked = F.struct("processed_at", "run_id", "status")
+    attempts = index.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.bool_or(F.col("status") == "VALID").alias("archived"),
+        F.max(ranked)["status"].alias("latest_status"),
+        F.count(F.lit(1)).alias("attempts"),
+    )
+    joined = (
+        orders.select("order_id")
+        .join(expected, on="order_id", how="left")
+        .join(attempts, on="order_id", how="left")
+    )
+    lines = F.coalesce(F.col("manifest_lines"), F.lit(0).cast("bigint"))
+    archived = F.coalesce(F.col("archived"), F.lit(False))
+    state = (
+        F.when(archived, F.lit("ARCHIVED"))
+        .when(F.col("latest_status").isin("INVALID", "FAILED"), F.lit("QUARANTINED"))
+        .when(F.col("latest_status") == "ORPHAN", F.lit("ORPHAN"))
+        .when(lines > 0, F.lit("EXPECTED"))
+        .otherwise(F.lit("NO_INVOICE"))
+    )
+    return joined.select(
+        "order_id",
+        lines.alias("manifest_lines"),
+        archived.alias("archived"),
+        "latest_status",
+        F.coalesce(F.col("attempts"), F.lit(0).cast("bigint")).alias("attempts"),
+        state.alias("state"),
+    )
+
+
+def manifest_without_file(manifest: DataFrame, listing: DataFrame, index: DataFrame, as_of_date) -> DataFrame:
+    """Manifest lines whose file is neither in the landing listing nor in the index:
+    invoices announced but never received, with their age in days at ``as_of_date``."""
+    seen = listing.select("file_name").unionByName(index.select("file_name")).filter(F.col("file_name").isNotNull())
+    missing = manifest.join(seen.distinct(), on="file_name", how="left_anti")
+    return missing.select(
+        "file_name",
+        "order_id",
+        "created_date",
+        F.datediff(F.lit(as_of_date), F.col("created_date")).alias("age_days"),
+    )

@@ -117,3 +117,15 @@ def reconcile_orphans(spark: SparkSession, tables: str) -> DataFrame:
     """The document index with ORPHAN attempts promoted when their order has arrived."""
     t = Tables(spark, tables)
     return idx.reconcile_orphans(t.table("pdf_index"), t.curated("orders"))
+
+
+def order_archive_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Per curated order: manifest lines, archive flag, latest attempt and follow-up state."""
+    t = Tables(spark, tables)
+    return idx.order_archive_status(t.curated("orders"), t.curated("pdf_manifest"), t.table("pdf_index"))
+
+
+def manifest_without_file(spark: SparkSession, tables: str, as_of_date=DEFAULT_AS_OF.date()) -> DataFrame:
+    """Invoices the manifest announces that never reached the landing zone or the index."""
+    t = Tables(spark, tables)
+    return idx.manifest_without_file(t.curated("pdf_manifest"), t.table("invoice_files"), t.table("pdf_index"), as_of_date)
