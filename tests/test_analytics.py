@@ -130,3 +130,16 @@ def test_anomaly_model_flags_planted_outliers(spark):
         "refund_sum decimal(38,9), payment_count bigint")
     flagged = {r["order_id"] for r in models.order_total_anomalies(df).filter("is_anomaly").collect()}
     assert flagged == {"BAD"}
+
+
+def test_long_chains_converge(spark):
+    # A made-up chain of 300 customers, each sharing a phone with the next.
+    t = dt.datetime(2024, 1, 1)
+    rows = [(f"C{i:04d}", "x", None, f"555{i:05d}|555{i + 1:05d}", None, None, t) for i in range(300)]
+    nodes = spark.createDataFrame([(r[0],) for r in rows], "node string")
+    edges = spark.createDataFrame(
+        [(r[0], f"p{i}") for i, r in enumerate(rows)] + [(r[0], f"p{i - 1}") for i, r in enumerate(rows) if i],
+        "node string, key string",
+    )
+    labels = {r["node"]: r["label"] for r in identity.connected_components(nodes, edges).collect()}
+    assert set(labels.values()) == {"C0000"} and len(labels) == 300

@@ -2,7 +2,9 @@
 
 Customers and contact keys form a bipartite graph; every customer starts labelled with
 its own id and each round moves the smallest label one hop (customer -> key -> customer)
-with two partially combined ``min`` aggregates.  Rounds repeat until no label changes.
+with two partially combined ``min`` aggregates, then lets every node take its label's
+label (pointer jumping), which halves distances along long chains, so the number of rounds
+grows with the logarithm of a cluster's diameter.  Rounds repeat until no label changes.
 Each round's labels are checkpointed to the shared checkpoint folder, which cuts the
 lineage and lets a lost executor be recovered from the last round instead of the start.
 A key shared by a huge number of customers is reduced map-side to one label per task, and
@@ -38,7 +40,7 @@ def contact_edges(customers: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``key`` (nodes sharing a
@@ -50,10 +52,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     for _ in range(max_rounds):
         key_labels = edges.join(labels, on="node").groupBy("key").agg(F.min("label").alias("key_label"))
         reached = edges.join(key_labels, on="key").groupBy("node").agg(F.min("key_label").alias("reached"))
-        updated = labels.join(reached, on="node", how="left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"),
-            (F.col("reached") < F.col("label")).alias("__moved"),
-        ).checkpoint(eager=True)
+        hopped = labels.join(reached, on="node", how="left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"),
+            F.col("label").alias("__before"),
+        )
+        parents = hopped.select(F.col("node").alias("label"), F.col("label").alias("__grand"))
+        updated = hopped.join(parents, on="label", how="left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("__grand"), F.col("label"))).alias("label"),
+            F.col("__before"),
+        ).select("node", "label", (F.col("label") < F.col("__before")).alias("__moved")).checkpoint(eager=True)
         moved = updated.filter(F.col("__moved")).limit(1).count()
         labels = updated.drop("__moved")
         if moved == 0:
