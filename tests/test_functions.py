@@ -98,3 +98,15 @@ def test_midnight_utc(spark):
     df = spark.createDataFrame([(dt.date(2024, 3, 1),)], "d date")
     got = df.select(F.unix_seconds(midnight_utc("d")).alias("s")).first()["s"]
     assert got == int(dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_trailing_line_break_is_not_an_exact_timestamp(spark):
+    assert one(spark, parse_utc_timestamp, "2024-01-31T09:30:00\n") is None
+
+
+def test_invoice_name_rule_rejects_a_trailing_line_break(spark):
+    from vellum.operators.documents import name_parts
+
+    got = spark.createDataFrame([("invoice_O1_20240101.pdf\n",)], "v string").select(
+        name_parts(F.col("v"))[0].alias("o")).first()["o"]
+    assert got is None

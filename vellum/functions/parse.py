@@ -17,7 +17,8 @@ from vellum.functions.text import _col, trim_ws
 DECIMAL_TYPE = "decimal(38,9)"
 
 MDY_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
-ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)$"
+ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)\z"
+# End anchors are \z: Java's $ would also accept a trailing line break.
 SIGNED_DIGITS = r"^[+-]?\d+$"
 PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 

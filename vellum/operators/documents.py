@@ -18,7 +18,7 @@ from vellum.functions.text import WHITESPACE_CLASS
 from vellum.operators.index import archived_names
 
 # Invoice naming rule: invoice_O<digits>_<yyyymmdd>.pdf, anchored at both ends.
-INVOICE_NAME = r"^invoice_(O\d+)_(\d{8})\.pdf$"
+INVOICE_NAME = r"^invoice_(O\d+)_(\d{8})\.pdf\z"
 # Page-1 label: the first "Order ID:", any white space, then the id up to the next white space.
 ORDER_ID_LABEL = rf"Order ID:{WHITESPACE_CLASS}*([^\s\p{{Z}}\x{{1C}}-\x{{1F}}\x{{85}}]+)"
 
