@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions import exact_difference, line_amount, plain_decimal_text
-from vellum.schemas import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PAYMENTS, PDF_MANIFEST, RETURNS, Entity
+from vellum.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PDF_MANIFEST, RETURNS, Entity
 
 MONEY_TOLERANCE = 1
 
@@ -125,18 +125,3 @@ def run_checks(curated: dict[str, DataFrame], run_id: str, as_of: datetime) -> D
         parts.append(null_mandatory(entity, c[entity.name], run_id, as_of))
     return reduce(DataFrame.unionByName, parts)
 
-
-__all__ = [
-    "ENTITIES",
-    "amount_mismatch",
-    "any_null",
-    "differs",
-    "failure_rows",
-    "future_dated",
-    "invalid_customer_fk",
-    "item_totals",
-    "null_mandatory",
-    "order_total_mismatch",
-    "orphan_pdf",
-    "run_checks",
-]

@@ -19,7 +19,7 @@ from vellum.operators import documents as docs
 from vellum.operators import runs
 from vellum.operators.cleanse import cleanse
 from vellum.operators.merge import fail_on_null_key
-from vellum.streaming.sink import BATCH_ID, batch_writer, current_rows
+from vellum.streaming.sink import batch_writer, current_rows
 
 ORDERS = schemas.ORDERS
 
