@@ -64,10 +64,11 @@ def check_mandatory_pdf_manifest(spark: SparkSession, tables: str, run_id: str =
 def run_quality_checks(spark: SparkSession, tables: str, run_id: str = DEFAULT_RUN_ID, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """All ten checks over the curated tables, concatenated with duplicates kept.
 
-    Curated orders feed five of the checks, so they are deduplicated once and staged
-    under the checkpoint folder rather than recomputed by every branch.
+    Branches that read the same curated table share its deduplication shuffle: the
+    ranking struct cannot be pruned, so the subplans are identical and Spark reuses the
+    exchange.  The weekly load runs the same checks over the written curated tables.
     """
-    return quality.run_checks(Tables(spark, tables, shared=("orders",)).curated_all(), run_id, as_of)
+    return quality.run_checks(Tables(spark, tables).curated_all(), run_id, as_of)
 
 
 def future_dated_records(
