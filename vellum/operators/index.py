@@ -141,7 +141,8 @@ def manifest_without_file(manifest: DataFrame, listing: DataFrame, index: DataFr
     """Manifest lines whose file is neither in the landing listing nor in the index:
     invoices announced but never received, with their age in days at ``as_of_date``."""
     seen = listing.select("file_name").unionByName(index.select("file_name")).filter(F.col("file_name").isNotNull())
-    missing = manifest.join(seen.distinct(), on="file_name", how="left_anti")
+    named = manifest.filter(F.col("file_name").isNotNull())
+    missing = named.join(seen.distinct(), on="file_name", how="left_anti")
     return missing.select(
         "file_name",
         "order_id",

@@ -494,6 +494,40 @@ INPUT_ROW_COUNTS = " UNION ALL ".join(
     )
 )
 
+# -- streams: the final result of each stream equals its batch form -----------------------
+
+STREAM_ORDER_UPSERTS = MERGE_ORDERS
+STREAM_INVOICE_CLASSIFICATION = CLASSIFY_DOCUMENTS
+STREAM_FAILURE_COUNTS = f"SELECT week, table_name, rule_name, failures FROM ({DQ_FAILURE_TREND})"
+STREAM_RUN_STATUS = RUN_STATUS
+
+# -- summaries whose answer is exact ------------------------------------------------------
+
+APPROX_TOP_PRODUCTS = _with("order_items") + (
+    "SELECT product_id, sum(quantity) AS approx_quantity FROM cur_order_items "
+    "WHERE product_id IS NOT NULL AND quantity IS NOT NULL GROUP BY product_id "
+    "ORDER BY approx_quantity DESC, product_id LIMIT 20"
+)
+
+# -- archive follow-up ------------------------------------------------------------------
+
+ORDER_ARCHIVE_STATUS = _with("orders", "pdf_manifest") + (
+    ", lines AS (SELECT order_id, count(*) AS n FROM cur_pdf_manifest WHERE order_id IS NOT NULL GROUP BY order_id), "
+    "att AS (SELECT order_id, bool_or(status = 'VALID') AS archived, count(*) AS attempts, "
+    "arg_max(status, (processed_at, run_id, status)) AS latest_status FROM pdf_index WHERE order_id IS NOT NULL GROUP BY order_id) "
+    "SELECT o.order_id, coalesce(l.n, 0) AS manifest_lines, coalesce(a.archived, false) AS archived, a.latest_status, "
+    "coalesce(a.attempts, 0) AS attempts, CASE WHEN coalesce(a.archived, false) THEN 'ARCHIVED' "
+    "WHEN a.latest_status IN ('INVALID', 'FAILED') THEN 'QUARANTINED' WHEN a.latest_status = 'ORPHAN' THEN 'ORPHAN' "
+    "WHEN coalesce(l.n, 0) > 0 THEN 'EXPECTED' ELSE 'NO_INVOICE' END AS state "
+    "FROM cur_orders o LEFT JOIN lines l ON l.order_id = o.order_id LEFT JOIN att a ON a.order_id = o.order_id"
+)
+
+MANIFEST_WITHOUT_FILE = _with("pdf_manifest") + (
+    "SELECT file_name, order_id, created_date, "
+    f"CAST(DATE '{DEFAULT_AS_OF.date().isoformat()}' - created_date AS INTEGER) AS age_days FROM cur_pdf_manifest "
+    "WHERE file_name NOT IN (SELECT file_name FROM invoice_files UNION SELECT file_name FROM pdf_index WHERE file_name IS NOT NULL)"
+)
+
 # Query name -> reference SQL, for every plan that has one.
 BY_QUERY = {
     "merge_customers": MERGE_CUSTOMERS,
@@ -552,4 +586,11 @@ BY_QUERY = {
     "run_status": RUN_STATUS,
     "audit_rows_from_steps": AUDIT_ROWS_FROM_STEPS,
     "input_row_counts": INPUT_ROW_COUNTS,
+    "stream_order_upserts": STREAM_ORDER_UPSERTS,
+    "stream_invoice_classification": STREAM_INVOICE_CLASSIFICATION,
+    "stream_failure_counts": STREAM_FAILURE_COUNTS,
+    "stream_run_status": STREAM_RUN_STATUS,
+    "approx_top_products": APPROX_TOP_PRODUCTS,
+    "order_archive_status": ORDER_ARCHIVE_STATUS,
+    "manifest_without_file": MANIFEST_WITHOUT_FILE,
 }
