@@ -40,8 +40,8 @@ class RunFailed(RuntimeError):
 class StepLog:
     """Outcomes of one run's steps, kept on the driver (one row per step) for the audit row.
 
-    Step times are offsets from the run's logical ``as_of`` by their measured durations,
-    so audit rows are reproducible yet ordered.
+    Step times start at the run's logical ``as_of`` and advance by each step's measured
+    duration, so a run's audit row is dated by its logical time.
     """
 
     def __init__(self, run_id: str, dag_id: str, as_of: datetime):
@@ -69,9 +69,13 @@ class StepLog:
 
 
 def record_run(wh: Warehouse, log: StepLog) -> DataFrame:
-    """Append the run's audit row, replacing an earlier row of the same run."""
+    """Append the run's audit row, replacing an earlier row of the same run.
+
+    A run that ran no step (for example one found already indexed) logs nothing.
+    """
     rows = runs.audit_rows(runs.run_status(log.outcomes(wh.spark)))
-    wh.replace_rows("audit_log", rows, ["dag_id", "run_id"])
+    if log.rows:
+        wh.replace_rows("audit_log", rows, ["dag_id", "run_id"])
     return rows
 
 
