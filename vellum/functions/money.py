@@ -16,7 +16,11 @@ from vellum.functions.text import _col
 
 
 def line_amount(quantity: Column | str, unit_price: Column | str) -> Column:
-    """quantity * unit_price as an exact decimal(38,9); NULL if either is NULL."""
+    """quantity * unit_price as an exact decimal(38,9); NULL if either is NULL.
+
+    Exact for quantities below 10^18 and unit prices below 10^10; larger values raise
+    (under ANSI mode) rather than lose digits.
+    """
     return _col(quantity).cast("decimal(18,0)") * _col(unit_price).cast("decimal(19,9)")
 
 
