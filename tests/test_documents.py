@@ -225,3 +225,13 @@ def test_order_archive_status_and_missing_files_against_brute_force(spark):
     assert sorted((r["file_name"], r["order_id"]) for r in got) == want
     day = DEFAULT_AS_OF.date()
     assert all(r["age_days"] == ((day - r["created_date"]).days if r["created_date"] else None) for r in got)
+
+
+def test_locations_in_spark_forms_become_arrow_uris():
+    from vellum.sources.files import arrow_uri
+
+    assert arrow_uri("/tmp/x") == "file:///tmp/x"
+    assert arrow_uri("file:/tmp/x") == "file:///tmp/x"
+    assert arrow_uri("file:///tmp/x") == "file:///tmp/x"
+    assert arrow_uri("s3a://bucket/p") == "s3://bucket/p"
+    assert arrow_uri("gs://bucket/p") == "gs://bucket/p"

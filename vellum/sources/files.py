@@ -15,6 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 
+def arrow_uri(path: str) -> str:
+    """A location as :mod:`pyarrow.fs` expects it.
+
+    Accepts the forms Spark uses: a bare local path, ``file:/x`` (Hadoop's qualified local
+    form), ``file:///x``, and ``s3a://`` (read as ``s3://``); other URIs pass through.
+    """
+    if path.startswith("/"):
+        return f"file://{path}"
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    if path.startswith("s3a://"):
+        return "s3://" + path[len("s3a://"):]
+    return path
+
+
 def _mover(store_root: str):
     """A ``mapInPandas`` function that moves each plan row's file and reports the outcome."""
 
@@ -64,7 +79,7 @@ def move_files(plan: DataFrame, store_root: str) -> DataFrame:
         list(plan.schema.fields)
         + [StructField("moved", BooleanType(), False), StructField("move_error", StringType(), True)]
     )
-    return plan.repartition("source").mapInPandas(_mover(store_root), out_schema)
+    return plan.repartition("source").mapInPandas(_mover(arrow_uri(store_root)), out_schema)
 
 
 def _walker(store_root: str):
@@ -99,6 +114,7 @@ def list_objects(spark, store_root: str, prefix: str) -> DataFrame:
     """
     from pyarrow import fs as pafs
 
+    store_root = arrow_uri(store_root)
     filesystem, base = pafs.FileSystem.from_uri(store_root)
     base = base.rstrip("/")
     top = filesystem.get_file_info(pafs.FileSelector(f"{base}/{prefix}".rstrip("/"), allow_not_found=True))
@@ -166,4 +182,4 @@ def fetch_documents(
         + [StructField("page1_text", StringType(), True), StructField("fetch_error", StringType(), True)]
     )
     base = listing.drop(*[c for c in ("page1_text", "fetch_error") if c in listing.columns])
-    return base.repartition("path").mapInPandas(_fetcher(store_root, extract), out_schema)
+    return base.repartition("path").mapInPandas(_fetcher(arrow_uri(store_root), extract), out_schema)
