@@ -122,6 +122,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Read DataFrames per (table, version, options): reusing one keeps Spark's file
+        # listing of a table with many partition folders instead of listing it again.
+        self._reads: dict[tuple, DataFrame] = {}
+
+    def _forget(self, table: str) -> None:
+        for key in [k for k in self._reads if k[0] == table]:
+            del self._reads[key]
 
     # -- file-system helpers -------------------------------------------------------
     def _path(self, p: str):
@@ -175,16 +182,26 @@ class Warehouse:
         if not versions:
             return None
         schema = schema or table_schema(table)
+        # Every committed write (in-place appends included) rewrites the version's _SUCCESS.
+        fs, marker = self._path(f"{self.location(table, versions[-1])}/_SUCCESS")
+        stamp = fs.getFileStatus(marker).getModificationTime()
+        key = (table, versions[-1], stamp, with_partitions, schema.simpleString() if schema is not None else None)
+        if key not in self._reads:
+            self._reads[key] = self._load(table, versions[-1], schema, with_partitions)
+        return self._reads[key]
+
+    def _load(self, table: str, version: int, schema: StructType | None, with_partitions: bool) -> DataFrame:
         layout = LAYOUTS.get(table, Layout())
-        reader = self.spark.read.option("basePath", self.location(table, versions[-1]))
+        location = self.location(table, version)
+        reader = self.spark.read.option("basePath", location)
         if schema is not None:
             extra = [f for f in layout.partition_by if f not in schema.fieldNames()]
             full = StructType(list(schema.fields))
             for name in extra:
                 full = full.add(name, "date" if name.endswith("date") else "string")
-            df = reader.schema(full).parquet(self.location(table, versions[-1]))
+            df = reader.schema(full).parquet(location)
             return df.select(*schema.fieldNames(), *(extra if with_partitions else []))
-        return reader.parquet(self.location(table, versions[-1]))
+        return reader.parquet(location)
 
     def read_or_empty(self, table: str, schema: StructType | None = None) -> DataFrame:
         schema = schema or table_schema(table)
@@ -196,6 +213,7 @@ class Warehouse:
         """Write ``df`` as a new committed version of ``table``; returns its location."""
         layout = LAYOUTS.get(table, Layout())
         target = self.location(table, self._next_version(table))
+        self._forget(table)
         writer = laid_out(df, layout).write.mode("errorifexists")
         if layout.partition_by:
             writer = writer.partitionBy(*layout.partition_by)
@@ -211,6 +229,7 @@ class Warehouse:
         if not versions:
             return self.replace(table, df)
         target = self.location(table, versions[-1])
+        self._forget(table)
         (
             laid_out(df, layout)
             .write.mode("overwrite")
