@@ -143,3 +143,12 @@ def test_long_chains_converge(spark):
     )
     labels = {r["node"]: r["label"] for r in identity.connected_components(nodes, edges).collect()}
     assert set(labels.values()) == {"C0000"} and len(labels) == 300
+
+
+def test_quarantine_model_without_history_leaves_files_unscored(spark):
+    t = Tables(spark, tables("sf0.001"))
+    listing = docs.landing_candidates(t.table("invoice_files"))
+    empty_index = t.table("pdf_index").limit(0)
+    scored = models.quarantine_risk(listing, empty_index, docs.new_documents(listing, empty_index))
+    rows = scored.collect()
+    assert rows and all(r["quarantine_risk"] is None for r in rows)

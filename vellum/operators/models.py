@@ -79,9 +79,20 @@ def score_quarantine(model, files: DataFrame, threshold: float = 0.5) -> DataFra
 
 
 def quarantine_risk(listing: DataFrame, index: DataFrame, new_files: DataFrame) -> DataFrame:
-    """Learn from past outcomes and score the files not archived yet."""
-    model = fit_quarantine_model(quarantine_training_set(listing, index))
-    return score_quarantine(model, new_files)
+    """Learn from past outcomes and score the files not archived yet.
+
+    With no outcome history there is nothing to learn from, and every file is returned
+    unscored (NULL risk) rather than guessed.
+    """
+    training = quarantine_training_set(listing, index)
+    if training.select("label").distinct().limit(2).count() < 2:
+        return new_files.select(
+            "path",
+            "file_name",
+            F.lit(None).cast("double").alias("quarantine_risk"),
+            F.lit(None).cast("boolean").alias("likely_quarantined"),
+        )
+    return score_quarantine(fit_quarantine_model(training), new_files)
 
 
 ANOMALY_FEATURES = ("items_sum", "paid_sum")
