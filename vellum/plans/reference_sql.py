@@ -528,6 +528,12 @@ MANIFEST_WITHOUT_FILE = _with("pdf_manifest") + (
     "WHERE file_name NOT IN (SELECT file_name FROM invoice_files UNION SELECT file_name FROM pdf_index WHERE file_name IS NOT NULL)"
 )
 
+PAYMENT_STATUS_SUMMARY = _with("payments") + (
+    "SELECT date_trunc('month', payment_date)::DATE AS month, payment_method, payment_status, count(*) AS payments, "
+    "coalesce(sum(amount), CAST(0 AS DECIMAL(38,9))) AS total_amount, count(*) FILTER (WHERE amount IS NULL) AS without_amount "
+    "FROM cur_payments GROUP BY 1, 2, 3"
+)
+
 # Query name -> reference SQL, for every plan that has one.
 BY_QUERY = {
     "merge_customers": MERGE_CUSTOMERS,
@@ -593,4 +599,5 @@ BY_QUERY = {
     "approx_top_products": APPROX_TOP_PRODUCTS,
     "order_archive_status": ORDER_ARCHIVE_STATUS,
     "manifest_without_file": MANIFEST_WITHOUT_FILE,
+    "payment_status_summary": PAYMENT_STATUS_SUMMARY,
 }
