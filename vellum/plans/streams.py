@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vellum.plans.context import Tables
-from vellum.session import scratch_location
+from vellum.operators import index as idx
+from vellum.session import materialize, scratch_location
 from vellum.sources.tables import table_path
 from vellum.streaming import jobs
 
@@ -34,13 +35,15 @@ def stream_invoice_classification(spark: SparkSession, tables: str, location: st
     """Landing invoices classified as they appear, each file once."""
     location = location or scratch_location(spark, "invoice-classification")
     t = Tables(spark, tables)
+    # The index, manifest and orders are fixed as they stand at start: each is written once
+    # and every micro-batch joins against that copy.
     jobs.run_to_end(
         jobs.start_invoice_classification(
             spark,
             _source(tables, "invoice_files"),
-            t.table("pdf_index"),
-            t.curated("pdf_manifest"),
-            t.curated("orders"),
+            materialize(idx.archived_names(t.table("pdf_index")), "archived-names"),
+            materialize(t.curated("pdf_manifest"), "manifest-at-start"),
+            materialize(t.curated("orders").select("order_id"), "orders-at-start"),
             f"{location}/table",
             f"{location}/checkpoint",
             AVAILABLE_NOW,

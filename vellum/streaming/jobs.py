@@ -83,13 +83,14 @@ def start_invoice_classification(
 ) -> StreamingQuery:
     """Classify landing files as they appear against the index, manifest and orders at start.
 
-    New candidates keep the smallest path per base name across all batches (state of a
-    streaming ``min``); each batch's changed files are classified with static joins.
+    ``index`` may be the document index or just its archived names (a ``file_name``
+    column); ``orders`` needs only ``order_id``.  New candidates keep the smallest path per
+    base name across all batches (state of a streaming ``min``); each batch's changed files
+    are classified with static joins.
     """
     listing = spark.readStream.schema(schemas.INVOICE_FILES).parquet(source)
-    candidates = docs.landing_candidates(listing).join(
-        docs.archived_names(index), on="file_name", how="left_anti"
-    )
+    archived = docs.archived_names(index) if "status" in index.columns else index.select("file_name")
+    candidates = docs.landing_candidates(listing).join(archived, on="file_name", how="left_anti")
     carried = ["size_bytes", "modified_at", "page1_text", "fetch_error"]
     first = candidates.groupBy("file_name").agg(
         F.min(F.struct("path", *carried)).alias("__f")
