@@ -182,3 +182,17 @@ def test_document_run_from_the_store_lists_fetches_and_moves(spark, scratch):
     assert got == {"invoice_O1_20240105.pdf": "VALID", "invoice_O3_20240107.pdf": "INVALID"}
     assert os.path.exists(f"{store}/quarantine/pdfs/invoice_O3_20240107.pdf")
     assert os.path.exists(f"{store}/landing/pdfs/notes.txt")
+
+
+def test_document_run_noop_and_preflight_failure_are_audited(spark, scratch):
+    land, wh_root, store = f"{scratch}/landing", f"{scratch}/wh", f"{scratch}/store"
+    landing(land, [("2024-01-07", BATCH1)])
+    jobs.structured_load(spark, land, wh_root, "load-1", AS_OF)
+    schema = "path string, file_name string, size_bytes bigint, page1_text string, fetch_error string"
+    # Only a non-PDF object: the landing zone is not empty, but there is nothing to process.
+    listing = spark.createDataFrame([("landing/pdfs/readme.txt", "readme.txt", 3, None, None)], schema)
+    assert jobs.document_run(spark, wh_root, listing, f"file://{store}", "doc-noop", AS_OF).count() == 0
+    with pytest.raises(jobs.RunFailed, match="landing"):
+        jobs.document_run(spark, wh_root, spark.createDataFrame([], schema), f"file://{store}", "doc-empty", AS_OF)
+    audit = {r["run_id"]: r["status"] for r in Warehouse(spark, wh_root).read("audit_log").collect()}
+    assert audit["doc-noop"] == "NO_OP" and audit["doc-empty"] == "FAILED"
