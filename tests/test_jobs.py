@@ -196,3 +196,33 @@ def test_document_run_noop_and_preflight_failure_are_audited(spark, scratch):
         jobs.document_run(spark, wh_root, spark.createDataFrame([], schema), f"file://{store}", "doc-empty", AS_OF)
     audit = {r["run_id"]: r["status"] for r in Warehouse(spark, wh_root).read("audit_log").collect()}
     assert audit["doc-noop"] == "NO_OP" and audit["doc-empty"] == "FAILED"
+
+
+def test_resume_finishes_a_run_that_stopped_before_indexing(spark, scratch):
+    from vellum.operators import documents as docs
+    from vellum.sources.files import move_files
+
+    land, wh_root, store = f"{scratch}/landing", f"{scratch}/wh", f"{scratch}/store"
+    landing(land, [("2024-01-07", BATCH1), ("2024-01-14", BATCH2)])
+    jobs.structured_load(spark, land, wh_root, "load-1", AS_OF)
+    os.makedirs(f"{store}/landing/pdfs", exist_ok=True)
+    for n in ("invoice_O1_20240105.pdf", "scan_1.pdf"):
+        with open(f"{store}/landing/pdfs/{n}", "w") as f:
+            f.write("%PDF")
+    listing = spark.createDataFrame(
+        [(f"landing/pdfs/{n}", n, 4, "Order ID: O1", None) for n in ("invoice_O1_20240105.pdf", "scan_1.pdf")],
+        "path string, file_name string, size_bytes bigint, page1_text string, fetch_error string")
+    wh = Warehouse(spark, wh_root)
+    # The stopped run: its plan is stored and its files are moved, but nothing is indexed.
+    plan = docs.route(docs.classify(docs.new_documents(listing, wh.read_or_empty("pdf_index")),
+                                    wh.read("pdf_manifest"), wh.read("orders")))
+    wh.append("routing_plans", plan.withColumn("run_id", F.lit("doc-1")))
+    move_files(wh.read("routing_plans").filter("run_id = 'doc-1'").drop("run_id"), f"file://{store}").collect()
+    assert not os.path.exists(f"{store}/landing/pdfs/scan_1.pdf")
+    got = {r["file_name"]: (r["status"], r["archive_path"])
+           for r in jobs.resume_document_run(spark, wh_root, f"file://{store}", "doc-1", AS_OF).collect()}
+    assert got == {"invoice_O1_20240105.pdf": ("VALID", "archive/pdfs/2024/01/O1/invoice_O1_20240105.pdf"),
+                   "scan_1.pdf": ("INVALID", "quarantine/pdfs/scan_1.pdf")}
+    # Resuming again changes nothing.
+    again = jobs.resume_document_run(spark, wh_root, f"file://{store}", "doc-1", AS_OF).collect()
+    assert len(again) == 2 and Warehouse(spark, wh_root).read("pdf_index").filter("run_id = 'doc-1'").count() == 2
