@@ -84,3 +84,30 @@ def test_invoice_classification_classifies_each_file_once(spark, scratch):
     restore()
     jobs.run_to_end(jobs.start_invoice_classification(spark, src, *args))
     same(jobs.invoice_classification_view(spark, out), documents.classify_documents(spark, tables("sf0.01")))
+
+
+def test_order_stream_fails_a_batch_with_a_null_key_and_keeps_earlier_batches(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pytest
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    cols = ["order_id", "customer_id", "order_date", "order_status", "order_total", "source_updated_at"]
+
+    schema = pa.schema([(c, pa.string()) for c in cols] + [("_ingest_date", pa.date32())])
+
+    def write(name, rows):
+        data = {c: [r[i] for r in rows] for i, c in enumerate(cols)}
+        data["_ingest_date"] = [dt.date(2024, 1, 7)] * len(rows)
+        pq.write_table(pa.table(data, schema=schema), os.path.join(src, name))
+
+    # Made-up order lines; the second file carries a NULL key.
+    write("a.parquet", [("O1", "C1", "01/02/2024", "new", "5", None)])
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    jobs.run_to_end(jobs.start_order_upserts(spark, src, out, ck, {"availableNow": True}))
+    write("b.parquet", [(None, "C2", "01/03/2024", "new", "7", None), ("O2", "C2", "01/03/2024", "new", "7", None)])
+    with pytest.raises(Exception, match="NULL order_id"):
+        jobs.run_to_end(jobs.start_order_upserts(spark, src, out, ck, {"availableNow": True}))
+    assert [r["order_id"] for r in jobs.order_upserts_view(spark, out).collect()] == ["O1"]
