@@ -42,3 +42,17 @@ def test_appends_replace_their_run_and_are_seen_by_readers(spark, scratch):
     other.append("dq_failures", failures(spark, "run-3", 4))  # written by another handle
     counts = {r["run_id"]: r["count"] for r in wh.read("dq_failures").groupBy("run_id").count().collect()}
     assert counts == {"run-1": 1, "run-2": 2, "run-3": 4}
+
+
+def test_an_uncommitted_version_is_ignored_and_never_reused(spark, scratch):
+    import os
+
+    wh = Warehouse(spark, scratch)
+    wh.replace("dq_failures", failures(spark, "run-1", 3))
+    # What a writer killed mid-job leaves behind: a version folder without _SUCCESS.
+    os.makedirs(os.path.join(scratch, "dq_failures", "v=000002", "part"), exist_ok=True)
+    assert wh.versions("dq_failures") == [1]
+    assert wh.read("dq_failures").count() == 3
+    wh.replace("dq_failures", failures(spark, "run-2", 2))
+    assert wh.versions("dq_failures") == [1, 3]
+    assert wh.read("dq_failures").count() == 2
