@@ -1,4 +1,4 @@
-"""Versioned tables: a failed write leaves the last good version readable; appends replace
+"""Versioned tables on made-up failure-log rows: a failed write leaves the last good version
 their partitions; reads see in-place appends."""
 
 import datetime as dt
