@@ -1,5 +1,5 @@
 """Versioned tables on made-up failure-log rows: a failed write leaves the last good version
-their partitions; reads see in-place appends."""
+readable; appends replace their partitions; reads see in-place appends."""
 
 import datetime as dt
 
