@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import packing, suffixes, token_files
+from vellum.llm import near, packing, suffixes, token_files
 from vellum.session import scratch_location
 from vellum.sources.tables import read_table
 
@@ -42,3 +42,8 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     manifest = token_files.write_token_files(read_table(spark, folder, "documents"), place, tokenizer_file(), end_id=0)
     rows = token_files.read_token_files(spark, manifest)
     return rows.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document, on two-word shingles."""
+    return near.near_duplicates(read_table(spark, folder, "documents"), size=2, percent=80)
