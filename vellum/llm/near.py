@@ -173,7 +173,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
             .alias("task"),
         )
     )
-    links = docs.join(placed, "key").groupBy("task").applyInArrow(_confirm(size, percent), "u long, v long")
+    links = docs.join(placed.hint("shuffle_hash"), "key").groupBy("task").applyInArrow(_confirm(size, percent), "u long, v long")
     found = connected_components(materialize(links, "links"))
 
     labels = sketches.select("key", *same).join(classes.select(*same, "class"), same, "left")
