@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import near, packing, suffixes, token_files
+from vellum.llm import contamination, near, packing, ranking, rules, suffixes, token_files, toxicity
 from vellum.session import scratch_location
 from vellum.sources.tables import read_table
 
@@ -47,3 +47,35 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, on two-word shingles."""
     return near.near_duplicates(read_table(spark, folder, "documents"), size=2, percent=80)
+
+
+def ranked_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from the labelled ones outside the held-out third."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = ranking.held_out("doc_id", 3, 1)
+    model = ranking.learn_ranking(docs, labels.where(~held_out), label="quality")
+    scored = ranking.rank_documents(docs.select("doc_id", "text"), model)
+    score = F.col("quality_score")
+    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule statistics of every document and whether an isolation forest finds them usual."""
+    docs = read_table(spark, folder, "documents")
+    return rules.apply_rules(docs, rules.learn_forest(docs, read_table(spark, folder, "labels")))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document contains, on five-word shingles."""
+    return contamination.contained_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labelled ones outside the held-out fifth."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = ranking.held_out("doc_id", 5, 0)
+    net = toxicity.learn_toxicity(docs, labels.where(~held_out), label="toxic")
+    score = F.col("toxicity")
+    return toxicity.score_toxicity(docs, net).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )

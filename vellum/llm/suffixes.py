@@ -360,17 +360,18 @@ def repeated_spans(
     """The texts with the byte ranges that are covered by passages occurring more than once.
 
     A passage is any string of `length` bytes within one text; it is repeated if it also starts
-    at another place of this or another text. Returns a row for each input row with its key, its
-    text and `spans`, an array of (`start`, `end`) byte offsets, sorted and disjoint.
+    at another place of this or another text. Returns all columns of every input row and `spans`,
+    an array of (`start`, `end`) byte offsets, sorted and disjoint.
 
-    A NULL text counts as empty and has no spans. Rows may repeat, keys may be NULL or shared,
-    and other columns are ignored.
+    A NULL text counts as empty and has no spans. Rows may repeat, and keys may be NULL or shared.
+    A column that is already called `spans` is replaced.
     """
     if not ANCHOR + 1 <= length <= 1000:
         raise ValueError(f"length must be from {ANCHOR + 1} to 1000 bytes")
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.xxhash64(F.col(key), F.col(text)).alias("row"), F.col(text).alias("text"), F.col(key).alias("key"))
+    others = [name for name in docs.columns if name not in (text, "spans")]
+    texts = docs.select(F.xxhash64(F.col(key), F.col(text)).alias("row"), F.col(text).alias("text"), F.struct(*others).alias("rest"))
     splitters = _sampled_splitters(texts.select("row", "text"), length, 4 * parts, sample)
     packed = "bucket int, kind int, payload binary"
 
@@ -391,13 +392,11 @@ def repeated_spans(
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    joined = texts.join(spans.hint("shuffle_hash"), "row", "left").select("key", "text", "spans")
-    schema = T.StructType([
-        T.StructField(key, docs.schema[key].dataType),
-        T.StructField(text, T.StringType()),
-        T.StructField("spans", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))),
-    ])
-    return joined.mapInArrow(_merge_spans(schema.names), schema)
+    joined = texts.join(spans.hint("shuffle_hash"), "row", "left").select("rest", "text", "spans")
+    pairs = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
+    merged = joined.mapInArrow(_merge_spans(joined.columns), T.StructType([*joined.schema.fields[:2], T.StructField("spans", pairs)]))
+    order = [F.col("text").alias(name) if name == text else F.col("rest").getField(name).alias(name) for name in docs.columns if name != "spans"]
+    return merged.select(*order, "spans")
 
 
 def _merge_spans(names: list[str]):
@@ -414,7 +413,7 @@ def _merge_spans(names: list[str]):
     return run
 
 
-def remaining_bytes(texts: Texts, owner: np.ndarray, start: np.ndarray, end: np.ndarray, whole_letters: bool) -> tuple[np.ndarray, np.ndarray]:
+def remaining_bytes(texts: Texts, owner: np.ndarray, start: np.ndarray, end: np.ndarray, *, whole_letters: bool) -> tuple[np.ndarray, np.ndarray]:
     """The bytes outside the spans and their offsets; with `whole_letters`, a character that a
     span touches goes as a whole, so that the rest stays valid UTF-8."""
     steps = np.zeros(len(texts.data) + 1, np.int32)
@@ -439,22 +438,42 @@ def cut_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", len
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts, owner, start, end in _cut(batches):
-            data, offsets = remaining_bytes(texts, owner, start, end, False)
+        for part, texts, spans in _with_spans(batches, 1, 2):
+            data, offsets = remaining_bytes(texts, *spans, whole_letters=False)
             size, kept = np.diff(texts.offsets), np.diff(offsets)
             column = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
-            columns = [batch.column(0), pa.array(size), pa.array(size - kept), pa.array(np.bincount(owner, minlength=len(texts))), column]
+            count = np.bincount(spans[0], minlength=len(texts))
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(size), pa.array(size - kept), pa.array(count), column], names=schema.names)
+
+    return repeated_spans(docs.select(key, text), key=key, text=text, length=length).select(key, text, "spans").mapInArrow(run, schema)
+
+
+def without_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
+    """All rows and columns of the input, with repeated passages cut out of the texts.
+
+    A character that a passage touches goes as a whole. A text that consists of repeated passages
+    becomes empty; a NULL text becomes empty too.
+    """
+    marked = repeated_spans(docs, key=key, text=text, length=length)
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == text else f for f in marked.schema.fields[:-1]])
+    place = schema.names.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts, spans in _with_spans(batches, place, len(schema)):
+            data, offsets = remaining_bytes(texts, *spans, whole_letters=True)
+            columns = part.columns[:-1]
+            columns[place] = pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return repeated_spans(docs, key=key, text=text, length=length).mapInArrow(run, schema)
+    return marked.mapInArrow(run, schema)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Groups of texts with their spans, as `repeated_spans` returns them."""
+def _with_spans(batches: Iterator[pa.RecordBatch], text: int, spans: int) -> Iterator[tuple]:
+    """Groups of rows, their texts, and their spans as (text, start, end)."""
     for batch in batches:
-        for texts in groups(batch.column(1)):
+        for texts in groups(batch.column(text)):
             part = batch.slice(texts.first, len(texts))
-            spans = pa.concat_arrays([part.column(2)])
-            owner = np.repeat(np.arange(len(texts)), np.diff(spans.offsets.to_numpy()))
-            fields = spans.flatten()
-            yield part, texts, owner, fields.field(0).to_numpy(zero_copy_only=False), fields.field(1).to_numpy(zero_copy_only=False)
+            lists = pa.concat_arrays([part.column(spans)])
+            pairs = lists.flatten()
+            owner = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            yield part, texts, (owner, pairs.field(0).to_numpy(zero_copy_only=False), pairs.field(1).to_numpy(zero_copy_only=False))
