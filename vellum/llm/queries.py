@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import contamination, near, packing, ranking, rules, suffixes, token_files, toxicity
+from vellum.llm import contamination, extraction, near, packing, ranking, rules, suffixes, token_files, toxicity, warc
 from vellum.session import scratch_location
 from vellum.sources.tables import read_table
 
@@ -79,3 +79,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, net).select(
         "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, normalise these, and list what a reader finds in them."""
+    place = scratch_location(spark, "archives")
+    written = warc.write_archives(read_table(spark, folder, "pages"), f"{place}/written")
+    records = warc.read_archives(spark, warc.normalise_archives(spark, written, f"{place}/normalised"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, comments and other surroundings."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extraction.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
