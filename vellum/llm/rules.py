@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from vellum.llm.ranking import _features
-from vellum.llm.statistics import form_features, labelled_texts, text_statistics
+from vellum.llm.statistics import FORM_FEATURES, form_features, labelled_texts, text_statistics
 from vellum.llm.text import groups
 
 LABELLED = 20_000
@@ -107,7 +107,7 @@ def learn_forest(docs: DataFrame, labels: DataFrame, *, label: str = "quality",
     """
     rows = labelled_texts(docs, labels, label, limit, key=key, text=text).mapInArrow(_features, "label int, features array<double>").collect()
     rows.sort()
-    features = np.array([r["features"] for r in rows], np.float64).reshape(len(rows), 11)
+    features = np.array([r["features"] for r in rows], np.float64).reshape(len(rows), FORM_FEATURES)
     judged = (features[:, 0] >= np.log1p(MIN_WORDS)) & (100 * features[:, 4] <= MAX_REPEATED)
     return fit_forest(features[judged], np.array([r["label"] == 1 for r in rows], bool)[judged])
 

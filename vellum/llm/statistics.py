@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from vellum.llm.text import Texts, mix, span_hashes, words
 
 WINDOW = 8
+#: Columns of `form_features`.
+FORM_FEATURES = 11
 
 
 def _class(characters: str) -> np.ndarray:

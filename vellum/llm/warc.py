@@ -22,7 +22,7 @@ from vellum.sources.files import arrow_uri
 
 #: Payloads from this size on are stored once; later equal ones only refer to the first.
 SHARED_FROM = 100
-LEVEL = 3
+LEVEL = 6
 _GZIP = 16 + zlib.MAX_WBITS
 
 
@@ -111,7 +111,7 @@ def write_archives(pages: DataFrame, folder: str, *, key: str = "page_id", url:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = None
         path = f"{folder}/pages-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}.warc.gz"
-        packer = zlib.compressobj(1, zlib.DEFLATED, _GZIP)
+        packer = zlib.compressobj(LEVEL, zlib.DEFLATED, _GZIP)
         for batch in batches:
             for row in batch.to_pylist():
                 if stream is None:
