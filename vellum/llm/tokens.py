@@ -18,7 +18,7 @@ import regex
 from vellum.llm.text import Texts, span_hashes
 
 #: Different stretches remembered per Python worker; beyond it the memory starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 #: The split pattern of byte-level BPE tokenizers that leave it to the library's default.
 _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -71,6 +71,27 @@ class _Lists:
         return self.ids[np.repeat(self.begins[numbers] - offsets[:-1], sizes) + np.arange(offsets[-1])], offsets
 
 
+class _Numbers:
+    """Numbers of 64-bit keys in the order in which they were added, in sorted arrays."""
+
+    def __init__(self):
+        self.keys, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, or -1."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.numbers[at], -1)
+
+    def add(self, keys: np.ndarray) -> np.ndarray:
+        """Number sorted keys that are not known yet."""
+        numbers = np.arange(len(self.keys), len(self.keys) + len(keys))
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.numbers = np.insert(self.keys, at, keys), np.insert(self.numbers, at, numbers)
+        return numbers
+
+
 class Encoder:
     """Encodes groups of texts; keeps what it has learnt for later groups of the same worker."""
 
@@ -96,8 +117,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.stretches: dict[int, int] = {}
-        self.pieces: dict[str, int] = {}
+        self.stretches, self.pieces = _Numbers(), _Numbers()
         self.of_stretch, self.of_piece = _Lists(), _Lists()
 
     def _split(self, stretches: list[str]) -> tuple[list[str], np.ndarray]:
@@ -119,18 +139,20 @@ class Encoder:
         order = np.argsort(owner, kind="stable")
         return [pieces[i] for i in order.tolist()], owner[order]
 
-    def _learn(self, keys: list[int], stretches: list[str]) -> None:
+    def _learn(self, keys: np.ndarray, stretches: list[str]) -> np.ndarray:
         pieces, owner = self._split(stretches)
-        new = [piece for piece in dict.fromkeys(pieces) if piece not in self.pieces]
-        if new:
-            letters = [piece.encode().decode("latin-1").translate(self.letters) for piece in new]
+        hashes = np.fromiter(map(hash, pieces), np.int64, len(pieces)).view(np.uint64)
+        different, where, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        numbers = self.pieces.find(different)
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            letters = [pieces[i].encode().decode("latin-1").translate(self.letters) for i in where[new].tolist()]
             coded = self.bare.encode_batch([letters], is_pretokenized=True, add_special_tokens=False)[0]
-            self.pieces.update(zip(new, range(len(self.pieces), len(self.pieces) + len(new))))
             self.of_piece.append(np.bincount(coded.word_ids, minlength=len(new)), np.array(coded.ids, np.uint32))
-        ids, offsets = self.of_piece.read(np.fromiter(map(self.pieces.__getitem__, pieces), np.int64, len(pieces)))
-        bounds = offsets[np.searchsorted(owner, np.arange(len(keys) + 1))]
-        self.stretches.update(zip(keys, range(len(self.stretches), len(self.stretches) + len(keys))))
-        self.of_stretch.append(np.diff(bounds), ids)
+            numbers[new] = self.pieces.add(different[new])
+        ids, offsets = self.of_piece.read(numbers[inverse])
+        self.of_stretch.append(np.diff(offsets[np.searchsorted(owner, np.arange(len(keys) + 1))]), ids)
+        return self.stretches.add(keys)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end (unsigned 32-bit) and the offset of each text's first id."""
@@ -149,14 +171,13 @@ class Encoder:
         starts = np.flatnonzero(begins[:-1])
         ends = np.append(starts[1:], len(data))
         keys, where, inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.stretches) + len(keys) > REMEMBERED:
+        if len(self.stretches.keys) + len(keys) > REMEMBERED:
             self._forget()
-        keys = keys.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.stretches]
-        if new:
+        numbers = self.stretches.find(keys)
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
             spans = zip(starts[where[new]].tolist(), ends[where[new]].tolist())
-            self._learn([keys[i] for i in new], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
-        numbers = np.fromiter(map(self.stretches.__getitem__, keys), np.int64, len(keys))
+            numbers[new] = self._learn(keys[new], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
         ids, offsets = self.of_stretch.read(numbers[inverse])
         return ids, offsets[np.searchsorted(starts, texts.offsets)]
 
