@@ -202,6 +202,7 @@ def pack(
                         own, silent = np.concatenate([before, own]), len(before)
                     pieces.append(Piece(example, 0, own, silent, len(own)))
                 yield rows(packer.add(pieces), kind)
+        coder.forget()
         yield rows(packer.finish(), kind)
 
     return examples.select(key, text, *[prompt] * bool(prompt)).mapInArrow(run, schema)

@@ -160,6 +160,7 @@ def write_token_files(
                 ids, offsets = coder.encode(texts)
                 ids = np.insert(ids, offsets[1:], end_id).astype(np.uint32)
                 writer.add(keys[texts.first : texts.first + len(texts)], np.diff(offsets) + 1, ids)
+        coder.forget()
         if writer:
             writer.close()
             stream.close()

@@ -114,9 +114,10 @@ class Encoder:
         self.bare = Tokenizer(self.tokenizer.model)
         self.added = [t["content"].encode() for t in spec.get("added_tokens", [])]
         self.letters = _byte_letters()
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free what was learnt. Tasks do this at their end, as workers outlive them."""
         self.stretches, self.pieces = _Numbers(), _Numbers()
         self.of_stretch, self.of_piece = _Lists(), _Lists()
 
@@ -172,7 +173,7 @@ class Encoder:
         ends = np.append(starts[1:], len(data))
         keys, where, inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.stretches.keys) + len(keys) > REMEMBERED:
-            self._forget()
+            self.forget()
         numbers = self.stretches.find(keys)
         new = np.flatnonzero(numbers < 0)
         if len(new):
