@@ -47,6 +47,10 @@ def canon(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, dict):  # a struct from DuckDB; Spark returns a Row, which is a tuple
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(canon(x) for x in v)
     return str(v)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vellum.plans import jobs
 from vellum.schemas import ENTITIES
 from vellum.sources.landing import read_landing_csv
-from vellum.sources.warehouse import Warehouse
+from vellum.sources.warehouse import Warehouse, table_schema
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2024, 2, 1, tzinfo=UTC)
@@ -226,3 +226,28 @@ def test_resume_finishes_a_run_that_stopped_before_indexing(spark, scratch):
     # Resuming again changes nothing.
     again = jobs.resume_document_run(spark, wh_root, f"file://{store}", "doc-1", AS_OF).collect()
     assert len(again) == 2 and Warehouse(spark, wh_root).read("pdf_index").filter("run_id = 'doc-1'").count() == 2
+
+
+def test_invoices_leave_quarantine_once_their_order_arrived(spark, tmp_path):
+    store = tmp_path / "store"
+    late, waiting = "invoice_O7_20240305.pdf", "invoice_O9_20240305.pdf"
+    (store / "quarantine/pdfs").mkdir(parents=True)
+    for name in (late, waiting):
+        (store / "quarantine/pdfs" / name).write_text("made up for the test")
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    wh.ensure_tables()
+    rows = [
+        (name, order, f"quarantine/pdfs/{name}", "INVOICE", "20240305", None, "ORPHAN", "r1", AS_OF)
+        for name, order in ((late, "O7"), (late, "O7"), (waiting, "O9"))
+    ]
+    wh.append("pdf_index", spark.createDataFrame(rows, table_schema("pdf_index")))
+    order = spark.range(1).select(*[F.lit("O7" if f.name == "order_id" else None).cast(f.dataType).alias(f.name) for f in table_schema("orders")])
+    wh.replace("orders", order)
+
+    moved = jobs.archive_reconciled_orphans(spark, wh.root, str(store), "late-1", AS_OF).collect()
+    destination = f"archive/pdfs/2024/03/O7/{late}"
+    assert [tuple(r) for r in moved] == [(late, "O7", f"quarantine/pdfs/{late}", destination)]
+    assert (store / destination).exists() and (store / "quarantine/pdfs" / waiting).exists()
+    index = Warehouse(spark, wh.root).read("pdf_index").select("archive_path", "status").collect()
+    assert sorted(map(tuple, index)) == [(destination, "VALID"), (destination, "VALID"), (f"quarantine/pdfs/{waiting}", "ORPHAN")]
+    assert jobs.archive_reconciled_orphans(spark, wh.root, str(store), "late-2", AS_OF).count() == 0

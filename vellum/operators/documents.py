@@ -13,18 +13,22 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vellum.functions import capture
+from vellum.functions import capture, exact_difference, parse_decimal
 from vellum.functions.text import WHITESPACE_CLASS
-from vellum.operators.index import archived_names
+from vellum.operators.index import archived_names, latest_attempts
 
 # Invoice naming rule: invoice_O<digits>_<yyyymmdd>.pdf, anchored at both ends.
 INVOICE_NAME = r"^invoice_(O\d+)_(\d{8})\.pdf\z"
 # Page-1 label: the first "Order ID:", any white space, then the id up to the next white space.
-ORDER_ID_LABEL = rf"Order ID:{WHITESPACE_CLASS}*([^\s\p{{Z}}\x{{1C}}-\x{{1F}}\x{{85}}]+)"
+_VALUE = rf"{WHITESPACE_CLASS}*([^\s\p{{Z}}\x{{1C}}-\x{{1F}}\x{{85}}]+)"
+ORDER_ID_LABEL = f"Order ID:{_VALUE}"
+DATE_LABEL = f"Date:{_VALUE}"
+TOTAL_LABEL = f"Total due:{_VALUE}"
 
 VALID, INVALID, ORPHAN, FAILED = "VALID", "INVALID", "ORPHAN", "FAILED"
 ARCHIVE_PREFIX = "archive/pdfs/"
 QUARANTINE_PREFIX = "quarantine/pdfs/"
+QUARANTINE_ROOT = "quarantine/"
 DOCUMENT_TYPE = "INVOICE"
 
 
@@ -107,14 +111,18 @@ def classify(docs: DataFrame, manifest: DataFrame, orders: DataFrame) -> DataFra
     )
 
 
-def route(classified: DataFrame) -> DataFrame:
-    """Destination per document: archive/pdfs/<yyyy>/<mm>/<order>/<name> or quarantine/pdfs/<name>."""
+def archive_destination() -> Column:
+    """archive/pdfs/<yyyy>/<mm>/<order>/<name>; NULL without an order id or a date in the name."""
     date = F.col("filename_order_date")
-    archive = F.concat(
+    return F.concat(
         F.lit(ARCHIVE_PREFIX), F.substring(date, 1, 4), F.lit("/"), F.substring(date, 5, 2), F.lit("/"),
         F.col("order_id"), F.lit("/"), F.col("file_name"),
     )
-    destination = F.when(F.col("status") == VALID, archive).otherwise(F.concat(F.lit(QUARANTINE_PREFIX), F.col("file_name")))
+
+
+def route(classified: DataFrame) -> DataFrame:
+    """Destination per document: its archive path when VALID, else quarantine/pdfs/<name>."""
+    destination = F.when(F.col("status") == VALID, archive_destination()).otherwise(F.concat(F.lit(QUARANTINE_PREFIX), F.col("file_name")))
     return classified.select(
         "file_name",
         F.col("path").alias("source"),
@@ -199,3 +207,72 @@ def run_counts(
         F.count_if((tag == "classified") & F.col("flag")).alias("valid"),
         F.count_if((tag == "indexed") & F.col("flag")).alias("failed"),
     )
+
+
+def invoice_order_mismatch(candidates: DataFrame, orders: DataFrame) -> DataFrame:
+    """Invoices whose printed date or total disagrees with the order their name points to.
+
+    Totals may differ by up to 1.  A date or total that is missing or unreadable on either
+    side is no disagreement.
+    """
+    printed_date = capture("page1_text", DATE_LABEL)
+    printed = parse_invoice_names(candidates).select(
+        "path",
+        "file_name",
+        F.col("name_order_id").alias("order_id"),
+        F.when(printed_date.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(printed_date, "yyyy-MM-dd")).alias("content_order_date"),
+        parse_decimal(capture("page1_text", TOTAL_LABEL)).alias("content_total"),
+    )
+    joined = printed.join(orders.select("order_id", "order_date", "order_total"), on="order_id", how="inner")
+    other_date = F.col("content_order_date") != F.col("order_date")
+    other_total = F.abs(exact_difference("content_total", "order_total")) > 1
+    return joined.filter(F.coalesce(other_date, F.lit(False)) | F.coalesce(other_total, F.lit(False))).select(
+        "path", "file_name", "order_id", "content_order_date", "order_date", "content_total", "order_total"
+    )
+
+
+def skipped_documents(candidates: DataFrame, index: DataFrame) -> DataFrame:
+    """Candidates that runs skip because their name is archived, and whether they changed since."""
+    archived = index.filter(F.col("status") == VALID).groupBy("file_name").agg(F.max("processed_at").alias("archived_at"))
+    changed = F.coalesce(F.col("modified_at") > F.col("archived_at"), F.lit(False))
+    return candidates.join(archived, on="file_name", how="inner").select(
+        "path", "file_name", "size_bytes", "modified_at", "archived_at", changed.alias("changed_since")
+    )
+
+
+def archive_volume(indexed: DataFrame, new: DataFrame) -> DataFrame:
+    """Files and bytes of a run's index rows per order month and status.
+
+    ``new`` holds the one landing object per file name that the run took, with its size.
+    """
+    date = F.col("filename_order_date")
+    month = F.concat(F.substring(date, 1, 4), F.lit("-"), F.substring(date, 5, 2))
+    sized = indexed.join(new.select("file_name", "size_bytes"), on="file_name", how="inner")
+    return sized.groupBy(month.alias("month"), "status").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes")
+    )
+
+
+def late_archivals(reconciled: DataFrame) -> DataFrame:
+    """Moves out of quarantine for files whose latest attempt became VALID after the fact.
+
+    ``reconciled`` is the document index after orphans were promoted.  Files without a date in
+    their name have no archive path and stay where they are.
+    """
+    latest = latest_attempts(reconciled, ["run_id", "status"]).filter(
+        (F.col("status") == VALID) & F.col("archive_path").startswith(QUARANTINE_ROOT)
+    )
+    return latest.select(
+        "file_name", "order_id", F.col("archive_path").alias("source"), archive_destination().alias("destination"),
+        "filename_order_date", "status",
+    ).filter(F.col("destination").isNotNull())
+
+
+def with_new_paths(index: DataFrame, moved: DataFrame) -> DataFrame:
+    """The index with ``destination`` in place of the quarantine path of every moved file."""
+    paths = moved.select("file_name", "destination")
+    path = F.when(
+        F.col("archive_path").startswith(QUARANTINE_ROOT), F.coalesce("destination", "archive_path")
+    ).otherwise(F.col("archive_path"))
+    joined = index.join(paths, on="file_name", how="left")
+    return joined.select(*[path.alias(c) if c == "archive_path" else F.col(c) for c in index.columns])

@@ -149,3 +149,17 @@ def manifest_without_file(manifest: DataFrame, listing: DataFrame, index: DataFr
         "created_date",
         F.datediff(F.lit(as_of_date), F.col("created_date")).alias("age_days"),
     )
+
+
+def repeated_attempts(index: DataFrame) -> DataFrame:
+    """Attempts indexed more than once for the same file and run.
+
+    ``distinct_versions`` is 1 for pure repeats and more when the copies contradict each other.
+    Equal rows are counted first, so a row repeated very often is combined before the shuffle.
+    """
+    versions = index.groupBy(*INDEX_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+    return (
+        versions.groupBy("file_name", "run_id")
+        .agg(F.sum("rows").alias("copies"), F.count(F.lit(1)).alias("distinct_versions"))
+        .filter(F.col("copies") >= 2)
+    )

@@ -129,3 +129,25 @@ def manifest_without_file(spark: SparkSession, tables: str, as_of_date=DEFAULT_A
     """Invoices the manifest announces that never reached the landing zone or the index."""
     t = Tables(spark, tables)
     return idx.manifest_without_file(t.curated("pdf_manifest"), t.table("invoice_files"), t.table("pdf_index"), as_of_date)
+
+
+def invoice_order_mismatch(spark: SparkSession, tables: str) -> DataFrame:
+    """Landing invoices whose printed date or total disagrees with their curated order."""
+    t = Tables(spark, tables)
+    return docs.invoice_order_mismatch(_candidates(t), t.curated("orders"))
+
+
+def skipped_landing_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Landing invoices whose name is already archived, flagging those changed since."""
+    t = Tables(spark, tables)
+    return docs.skipped_documents(_candidates(t), t.table("pdf_index"))
+
+
+def archive_volume_by_month(spark: SparkSession, tables: str, run_id: str = DEFAULT_RUN_ID, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Files and bytes a document run archives, quarantines or fails to move, per order month."""
+    return docs.archive_volume(append_pdf_index(spark, tables, run_id, as_of), _new(Tables(spark, tables)))
+
+
+def index_repeated_attempts(spark: SparkSession, tables: str) -> DataFrame:
+    """Attempts that stand in the index more than once for the same file and run."""
+    return idx.repeated_attempts(Tables(spark, tables).table("pdf_index"))

@@ -272,6 +272,32 @@ def resume_document_run(
     return _with_audit(wh, log, lambda: _finish(wh, store_root, run_id, as_of, log))
 
 
+def archive_reconciled_orphans(
+    spark: SparkSession, warehouse_root: str, store_root: str, run_id: str, as_of: datetime
+) -> DataFrame:
+    """Move invoices whose order has arrived from quarantine into the archive.
+
+    Promotes orphans in the index, moves the files, and writes the new paths to the index.
+    Returns the files moved by ``run_id``.  A run that stopped after its moves can be repeated:
+    the index still holds the old paths, and a file found at its destination counts as moved.
+    A file that cannot be moved keeps its quarantine path and is tried again by the next run.
+    """
+    wh = Warehouse(spark, warehouse_root)
+    log = StepLog(run_id, DOCUMENT_ARCHIVAL, as_of)
+
+    def body() -> DataFrame:
+        index = idx.reconcile_orphans(wh.read_or_empty("pdf_index"), wh.read_or_empty("orders"))
+        with log.step("move_files"):
+            plan = docs.late_archivals(index).withColumn("fetch_error", F.lit(None).cast("string"))
+            wh.append("move_outcomes", move_files(plan, store_root).withColumn("run_id", F.lit(run_id)))
+        moved = wh.read("move_outcomes").filter((F.col("run_id") == run_id) & F.col("moved"))
+        with log.step("update_pdf_index"):
+            wh.replace("pdf_index", docs.with_new_paths(index, moved))
+        return moved.select("file_name", "order_id", "source", "destination")
+
+    return _with_audit(wh, log, body)
+
+
 # -- weekly housekeeping ---------------------------------------------------------------
 
 

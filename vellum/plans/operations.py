@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vellum.operators import housekeeping as hk
 from vellum.operators import runs
 from vellum.plans.context import DEFAULT_AS_OF, DEFAULT_REPORT_DAY, DEFAULT_RETENTION_DAYS, Tables
+from vellum.plans.quality import run_quality_checks
 
 INPUT_TABLES = (
     "landing_customers",
@@ -74,3 +75,13 @@ def input_row_counts(spark: SparkSession, tables: str) -> DataFrame:
         for name in INPUT_TABLES
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def dq_failure_resolution(spark: SparkSession, tables: str) -> DataFrame:
+    """Which logged failures are still open, which are resolved, and which are new."""
+    return hk.failure_resolution(Tables(spark, tables).table("dq_failures"), run_quality_checks(spark, tables))
+
+
+def weekly_run_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Stretches of weeks in which a weekly workflow has no good run."""
+    return hk.weekly_run_gaps(Tables(spark, tables).table("audit_log"))

@@ -534,6 +534,80 @@ PAYMENT_STATUS_SUMMARY = _with("payments") + (
     "FROM cur_payments GROUP BY 1, 2, 3"
 )
 
+_CONTENT_DATE = f"regexp_extract(page1_text, 'Date:{_WS}*({_NOT_WS}+)', 1)"
+_CONTENT_TOTAL = f"regexp_extract(page1_text, 'Total due:{_WS}*({_NOT_WS}+)', 1)"
+INVOICE_ORDER_MISMATCH = _with("orders") + (
+    f", printed AS (SELECT f.path, f.file_name, p.name_order_id AS order_id, CASE WHEN regexp_full_match({_CONTENT_DATE}, "
+    rf"'\d{{4}}-\d{{2}}-\d{{2}}') THEN TRY_CAST({_CONTENT_DATE} AS DATE) END AS content_order_date, "
+    f"{_decimal(_CONTENT_TOTAL)} AS content_total FROM invoice_files f JOIN ({PARSE_INVOICE_NAMES}) p ON p.path = f.path) "
+    "SELECT path, file_name, order_id, content_order_date, order_date, content_total, order_total "
+    "FROM printed JOIN cur_orders USING (order_id) "
+    "WHERE content_order_date <> order_date OR abs(content_total - order_total) > 1"
+)
+
+SKIPPED_LANDING_DOCUMENTS = (
+    "SELECT path, file_name, size_bytes, modified_at, archived_at, modified_at > archived_at AS changed_since "
+    f"FROM ({_CANDIDATES}) JOIN (SELECT file_name, max(processed_at) AS archived_at FROM pdf_index "
+    "WHERE status = 'VALID' GROUP BY file_name) USING (file_name)"
+)
+
+ARCHIVE_VOLUME_BY_MONTH = (
+    "SELECT substr(filename_order_date, 1, 4) || '-' || substr(filename_order_date, 5, 2) AS month, status, "
+    f"count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes FROM ({APPEND_PDF_INDEX}) "
+    f"JOIN (SELECT file_name, size_bytes FROM ({_NEW})) USING (file_name) GROUP BY 1, 2"
+)
+
+INDEX_REPEATED_ATTEMPTS = (
+    "SELECT file_name, run_id, count(*) AS copies, count(DISTINCT i) AS distinct_versions "
+    "FROM pdf_index i GROUP BY file_name, run_id HAVING count(*) > 1"
+)
+
+DQ_FAILURE_RESOLUTION = (
+    "WITH logged AS (SELECT table_name, rule_name, record_id, min(checked_at) AS first_logged_at, max(checked_at) AS last_logged_at "
+    "FROM dq_failures WHERE record_id <> 'UNKNOWN' GROUP BY ALL), "
+    f"fresh AS (SELECT DISTINCT table_name, rule_name, record_id, true AS found FROM ({RUN_QUALITY_CHECKS}) WHERE record_id <> 'UNKNOWN') "
+    "SELECT table_name, rule_name, record_id, CASE WHEN first_logged_at IS NULL THEN 'NEW' WHEN found THEN 'OPEN' "
+    "ELSE 'RESOLVED' END AS state, first_logged_at, last_logged_at "
+    "FROM logged FULL JOIN fresh USING (table_name, rule_name, record_id)"
+)
+
+# Every stretch is found by its first week: the week before is good or outside the span.
+WEEKLY_RUN_GAPS = (
+    "WITH logged AS (SELECT dag_id, run_id, date_trunc('week', execution_date)::DATE AS week, status FROM audit_log "
+    "WHERE dag_id IN ('structured_load', 'housekeeping')), "
+    "calendar AS (SELECT dag_id, unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week FROM logged GROUP BY dag_id), "
+    "bad AS (SELECT * FROM calendar c WHERE NOT EXISTS (SELECT 1 FROM logged l WHERE l.dag_id = c.dag_id AND l.week = c.week "
+    "AND l.status IN ('SUCCESS', 'NO_OP'))), "
+    "firsts AS (SELECT * FROM bad b WHERE NOT EXISTS (SELECT 1 FROM bad p WHERE p.dag_id = b.dag_id AND p.week = b.week - 7)), "
+    "placed AS (SELECT b.dag_id, b.week, max(f.week) AS first_week FROM bad b JOIN firsts f ON f.dag_id = b.dag_id AND f.week <= b.week GROUP BY ALL) "
+    "SELECT dag_id, first_week, max(week) AS last_week, count(DISTINCT week) AS weeks, count(DISTINCT run_id) AS failed_runs "
+    "FROM placed LEFT JOIN logged USING (dag_id, week) GROUP BY dag_id, first_week"
+)
+
+RECORDS_WITHOUT_ORDER = _with("orders", "order_items", "payments", "returns") + (
+    ", records AS (SELECT 'order_items' AS entity, order_item_id AS record_id, order_id, "
+    f"{_amount('quantity', 'unit_price')} AS amount FROM cur_order_items "
+    "UNION ALL SELECT 'payments', payment_id, order_id, amount FROM cur_payments "
+    "UNION ALL SELECT 'returns', return_id, order_id, refund_amount FROM cur_returns) "
+    "SELECT * FROM records r WHERE NOT EXISTS (SELECT 1 FROM cur_orders o WHERE o.order_id = r.order_id)"
+)
+
+
+def _list(fields: str, source: str) -> str:
+    key, packed = fields.split(",")[0], ", ".join(f"{f.strip()} := {f.strip()}" for f in fields.split(","))
+    return f"coalesce((SELECT list(struct_pack({packed}) ORDER BY {key}) FROM {source} x WHERE x.order_id = o.order_id), [])"
+
+
+EXPORT_ORDER_RECORDS = _with("orders", "customers", "order_items", "payments", "returns") + (
+    f", archived AS ({FIND_ARCHIVED_DOCUMENTS}) "
+    "SELECT o.order_id, o.customer_id, c.customer_name, c.email, o.order_date, o.order_status, o.order_total, "
+    f"{_list('order_item_id, product_id, product_name, quantity, unit_price', 'cur_order_items')} AS items, "
+    f"{_list('payment_id, payment_date, payment_method, amount, payment_status', 'cur_payments')} AS payments, "
+    f"{_list('return_id, return_date, reason, refund_amount', 'cur_returns')} AS returns, "
+    f"{_list('file_name, archive_path', 'archived')} AS documents "
+    "FROM cur_orders o LEFT JOIN cur_customers c ON c.customer_id = o.customer_id"
+)
+
 # Query name -> reference SQL, for every plan that has one.
 BY_QUERY = {
     "merge_customers": MERGE_CUSTOMERS,
@@ -600,4 +674,12 @@ BY_QUERY = {
     "order_archive_status": ORDER_ARCHIVE_STATUS,
     "manifest_without_file": MANIFEST_WITHOUT_FILE,
     "payment_status_summary": PAYMENT_STATUS_SUMMARY,
+    "invoice_order_mismatch": INVOICE_ORDER_MISMATCH,
+    "skipped_landing_documents": SKIPPED_LANDING_DOCUMENTS,
+    "archive_volume_by_month": ARCHIVE_VOLUME_BY_MONTH,
+    "index_repeated_attempts": INDEX_REPEATED_ATTEMPTS,
+    "dq_failure_resolution": DQ_FAILURE_RESOLUTION,
+    "weekly_run_gaps": WEEKLY_RUN_GAPS,
+    "records_without_order": RECORDS_WITHOUT_ORDER,
+    "export_order_records": EXPORT_ORDER_RECORDS,
 }
