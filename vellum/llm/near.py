@@ -84,31 +84,29 @@ def _sketch(size: int):
     return run
 
 
-def _find(parent: list[int], i: int) -> int:
-    while parent[i] != i:
-        parent[i] = parent[parent[i]]
-        i = parent[i]
-    return i
-
-
 def _forest(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Enough links to join all sets whose similarity graph is connected."""
     bounds = np.cumsum([0, *map(len, sets)])
-    signatures = (minima(np.concatenate(sets), bounds) >> np.uint64(32)).astype(np.uint32)
-    sizes, parent = np.diff(bounds), list(range(len(sets)))
+    values = np.concatenate(sets)
+    signatures = (minima(values, bounds) >> np.uint64(32)).astype(np.uint32)
+    vocabulary, codes = np.unique(values, return_inverse=True)
+    marked = np.zeros(len(vocabulary), bool)
+    sizes, part = np.diff(bounds), np.arange(len(sets))
     for i in range(len(sets) - 1):
-        rest = slice(i + 1, None)
+        rest = np.flatnonzero(part[i + 1 :] != part[i]) + i + 1
+        rest = rest[100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i])]
         alike = (signatures[rest] == signatures[i]).mean(axis=1)
-        near = (alike >= LOOKS_SIMILAR) & (100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i]))
-        near = np.flatnonzero(near)
-        for j in (near[np.argsort(-alike[near], kind="stable")] + i + 1).tolist():
-            a, b = _find(parent, i), _find(parent, j)
-            if a == b:
+        order = np.argsort(-alike, kind="stable")[: np.count_nonzero(alike >= LOOKS_SIMILAR)]
+        own = codes[bounds[i] : bounds[i + 1]]
+        marked[own] = True
+        for j in rest[order].tolist():
+            if part[i] == part[j]:
                 continue
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            shared = np.count_nonzero(marked[codes[bounds[j] : bounds[j + 1]]])
             if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                parent[b] = a
+                part[part == part[j]] = part[i]
                 yield int(keys[i]), int(keys[j])
+        marked[own] = False
 
 
 def _confirm(size: int, percent: int):
