@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vellum.llm import contamination, near, packing, ranking, suffixes
 from vellum.llm.queries import tokenizer_file
-from vellum.session import scratch_location
+from vellum.session import materialize, scratch_location
 from vellum.sources.tables import read_table
 
 
@@ -24,9 +24,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, on five-word shingles."""
-    others = near.near_duplicates(docs, size=5, percent=80).where("NOT kept").select("doc_id").distinct()
-    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of every near-duplicate group, on five-word shingles: the one with the smallest id.
+
+    Rows are told apart by a number of their own, as they may repeat and ids may be NULL or shared.
+    A row with a NULL id is kept only if no row of its group has an id.
+    """
+    rows = materialize(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+    found = near.near_duplicates(rows, key="row_id", size=5, percent=80).select("row_id", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
+    first = rows.select("row_id", "doc_id").join(found, "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row_id").hint("shuffle_hash"), "row_id", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
