@@ -91,6 +91,18 @@ def test_token_files_round_trip(spark, scratch):
         assert (reader.ids(3, 40) == last[3:40]).all()
 
 
+def test_rows_without_a_key_come_first_in_token_files(spark, scratch):
+    texts = {None: ["one", "two words", None, *map(str, range(40))], -5: ["three"], 0: ["four"], 7: ["five", "five"]}
+    docs = spark.createDataFrame([(key, text) for key, found in texts.items() for text in found], "doc_id long, text string").repartition(3)
+    manifest = token_files.write_token_files(docs, scratch, FILE)
+    got = sorted(token_files.read_token_files(spark, manifest).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in got] == [None] * 43 + [-5, 0, 7, 7]
+    assert [r.start for r in got] == np.cumsum([0] + [len(r.ids) // 4 for r in got])[:-1].tolist()
+    for key, found in texts.items():
+        assert sorted(np.frombuffer(r.ids, "<u4").tolist() for r in got if r.doc_id == key) == sorted(direct(text) + [0] for text in found)
+    assert sum(f["n_docs"] for f in manifest) == len(got) and len(manifest) > 4
+
+
 def test_empty_tables(spark, scratch):
     none = rows(spark).limit(0)
     assert packing.pack(none, FILE).count() == 0

@@ -4,8 +4,8 @@ A file holds the ids of neighbouring documents end to end, cut into chunks of a
 ids. Each chunk is transposed, so that equal bytes (or bits) of all its ids stand together, and
 every such plane is compressed with zstandard. Small ids leave the upper planes all zero.
 
-Layout: the magic bytes, the planes of all chunks, the compressed document table (keys, then
-numbers of ids), a JSON index (block size, plane kind, and for each chunk its offset and the
+Layout: the magic bytes, the planes of all chunks, the compressed document table (keys, numbers
+of ids, and which keys are NULL), a JSON index (block size, plane kind, and for each chunk its offset and the
 length of each plane), and the length of the index as eight little-endian bytes.
 """
 
@@ -57,6 +57,7 @@ class Writer:
         self.held = self.at = self.count = 0
         self.chunks: list[list] = []
         self.keys: list[np.ndarray] = []
+        self.nulls: list[np.ndarray] = []
         self.sizes: list[np.ndarray] = []
         self._put(MAGIC)
 
@@ -65,8 +66,9 @@ class Writer:
         self.at += len(data)
         return len(data)
 
-    def add(self, keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
-        self.keys.append(keys.astype("<i8"))
+    def add(self, keys: pa.Array, sizes: np.ndarray, ids: np.ndarray) -> None:
+        self.keys.append(keys.fill_null(0).to_numpy(zero_copy_only=False).astype("<i8"))
+        self.nulls.append(keys.is_null().to_numpy(zero_copy_only=False))
         self.sizes.append(sizes.astype("<i8"))
         self.rest.append(ids)
         self.held += len(ids)
@@ -87,6 +89,7 @@ class Writer:
             self._chunk(np.concatenate(self.rest))
         start = self.at
         table = [self._put(self.packer.compress(np.concatenate([np.zeros(0, "<i8"), *part]).tobytes())) for part in (self.keys, self.sizes)]
+        table.append(self._put(self.packer.compress(np.concatenate([np.zeros(0, bool), *self.nulls]).tobytes())))
         index = json.dumps({"kind": self.kind, "block": self.block, "chunks": self.chunks, "table": [start, *table]}).encode()
         self._put(index)
         self._put(len(index).to_bytes(8, "little"))
@@ -102,9 +105,11 @@ class Reader:
         self.index = json.loads(self._get(size - 8 - length, length))
         if self._get(0, len(MAGIC)) != MAGIC:
             raise ValueError("not a token file")
-        start, keys, sizes = self.index["table"]
+        start, keys, sizes, *nulls = self.index["table"]
         self.keys = np.frombuffer(self.unpacker.decompress(self._get(start, keys)), "<i8")
         self.sizes = np.frombuffer(self.unpacker.decompress(self._get(start + keys, sizes)), "<i8")
+        # Files without this part have no NULL keys.
+        self.nulls = np.frombuffer(self.unpacker.decompress(self._get(start + keys + sizes, nulls[0])), bool) if nulls else np.zeros(len(self.keys), bool)
 
     def _get(self, start: int, length: int) -> bytes:
         self.file.seek(start)
@@ -134,8 +139,9 @@ def write_token_files(
     Each task writes the file of one key range into `folder`, which all executors must share.
     A repeated task writes a new file; only the files named in the returned manifest count. Its
     entries, one per file in order of the keys, hold the file's path, `start` (ids in earlier
-    files), `n_docs` and `n_ids`. A NULL or empty text gives only the end id; NULL keys are
-    refused. Other columns are ignored. An empty table gives an empty manifest.
+    files), `n_docs` and `n_ids`. A NULL or empty text gives only the end id. Rows with a
+    NULL key come first, by a hash of their texts, so that many of them fill several files. Other
+    columns are ignored. An empty table gives an empty manifest.
     """
     folder = arrow_uri(folder).rstrip("/")
     count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -147,10 +153,7 @@ def write_token_files(
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:12]}.tokens"
         documents = 0
         for batch in batches:
-            keys = batch.column(0).to_numpy(zero_copy_only=False)
-            if batch.column(0).null_count:
-                raise ValueError(f"{key} is NULL in some rows")
-            documents += len(keys)
+            documents += len(batch)
             for texts in groups(batch.column(1)):
                 if writer is None:
                     system, place = fs.FileSystem.from_uri(path)
@@ -159,14 +162,15 @@ def write_token_files(
                     writer = Writer(stream, planes)
                 ids, offsets = coder.encode(texts)
                 ids = np.insert(ids, offsets[1:], end_id).astype(np.uint32)
-                writer.add(keys[texts.first : texts.first + len(texts)], np.diff(offsets) + 1, ids)
+                writer.add(batch.column(0).slice(texts.first, len(texts)), np.diff(offsets) + 1, ids)
         coder.forget()
         if writer:
             writer.close()
             stream.close()
             yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "n_docs": [documents], "n_ids": [writer.count]})
 
-    ordered = docs.select(key, text).repartitionByRange(count, key).sortWithinPartitions(key)
+    order = [F.col(key), F.when(F.col(key).isNull(), F.xxhash64(text))]
+    ordered = docs.select(key, text).repartitionByRange(count, *order).sortWithinPartitions(*order)
     files = ordered.mapInArrow(run, "part long, path string, n_docs long, n_ids long").collect()
     manifest, start = [], 0
     for file in sorted(files, key=lambda row: row["part"]):
@@ -198,7 +202,7 @@ def read_token_files(spark: SparkSession, manifest: list[dict], key: str = "doc_
                             data = held[: cuts[-1]].astype("<u4").tobytes()
                             ids = pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(data)])
                             starts = row["start"] + at + cuts[:-1]
-                            yield pa.RecordBatch.from_arrays([pa.array(reader.keys[first:last]), pa.array(starts), ids], names=[key, "start", "ids"])
+                            yield pa.RecordBatch.from_arrays([pa.array(reader.keys[first:last], mask=reader.nulls[first:last]), pa.array(starts), ids], names=[key, "start", "ids"])
                             held, at, first = held[cuts[-1] :], at + int(cuts[-1]), last
 
     schema = f"`{key}` long, start long, ids binary"
