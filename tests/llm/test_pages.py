@@ -49,6 +49,14 @@ def test_main_text_leaves_out_everything_around_it(spark):
     assert len(got) == 1 + len(odd) and got[1] == got[2] == got[8] == ""
 
 
+def test_only_elements_without_readable_text_are_skipped():
+    page = (
+        "<p>a<svg width='1' title='x>y'/>b<SVG/>c<svg viewBox='0'><path d='M0'/><text>no</text></svg>d</p><p>e<math/>f <math><mi>x</mi><mo>=</mo><mn>2</mn></math></p>"
+        "<svg-icon name='i'></svg-icon><title-card>g</title-card><p><object data='o'>h</object><script src='s'/>no</script>i<style>no</style></p><p>j</p>"
+    )
+    assert list(extraction.parse(page).texts.values()) == ["abcd", "ef x=2", "g", "hi", "j"]
+
+
 def test_sum_product_equals_enumeration():
     draw = np.random.default_rng(6)
     tree = extraction.Tree([-1, 0, 0, 1, 1, 2], [0, 1, 1, 2, 2, 2], [((i, 1.0),) for i in range(6)], {}, [0] * 6)

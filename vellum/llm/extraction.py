@@ -43,8 +43,10 @@ _HINT = {word: kind for kind, listed in HINTS.items() for word in listed.split()
 FEATURES = ["any", *BLOCKS, *HINTS, "text", "length", "links", "only_links", "sentence"]
 _AT = {name: i for i, name in enumerate(FEATURES)}
 
+#: Comments and elements without readable text are skipped whole, but a self-closed svg ends at once.
 _TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|template|noscript|iframe|svg|object|math)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<(?!svg[\s/](?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>)"""
+    r"(script|style|title|textarea|template|noscript|iframe|svg)(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-z][a-z0-9:-]*+)([^>]*+)>|<[!?/][^>]*+>""",
     re.S | re.I,
 )
