@@ -57,6 +57,13 @@ def test_only_elements_without_readable_text_are_skipped():
     assert list(extraction.parse(page).texts.values()) == ["abcd", "ef x=2", "g", "hi", "j"]
 
 
+def test_class_id_and_role_count_wherever_they_stand():
+    long = "style='background: url(data:image/png;base64," + "A" * 5000 + ")' hidden data-state='{\"id\": 1, \"next\": \"/?id=menu class=footer\"}'"
+    for names in ("class='x ad'", 'ID = "advert-1"', "role=banner"):
+        plain, after = (extraction.parse(f"<div {before} {names}>Buy boots.</div>").features for before in ("", long))
+        assert plain == after and (extraction.FEATURES.index("advert"), 1.0) in after[1]
+
+
 def test_sum_product_equals_enumeration():
     draw = np.random.default_rng(6)
     tree = extraction.Tree([-1, 0, 0, 1, 1, 2], [0, 1, 1, 2, 2, 2], [((i, 1.0),) for i in range(6)], {}, [0] * 6)

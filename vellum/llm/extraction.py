@@ -50,7 +50,7 @@ _TOKENS = re.compile(
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-z][a-z0-9:-]*+)([^>]*+)>|<[!?/][^>]*+>""",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_ATTRIBUTES = re.compile(r"""([^\s=>"'/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++))?+""")
 _MARKED = re.compile(r'data-main="([01])"')
 _SPACE = re.compile(r"[ \t\n\v\f\r]+")
 
@@ -67,12 +67,16 @@ class Tree:
 
 
 @lru_cache(maxsize=50_000)
-def element_features(tag: str, attributes: str) -> tuple:
-    names = {word for value in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())}
-    hints = {_HINT[word] for word in names if word in _HINT}
+def element_features(tag: str, names: str) -> tuple:
+    hints = {_HINT[word] for word in re.split(r"[^a-z]+", names.lower()) if word in _HINT}
     return tuple((_AT[name], 1.0) for name in ("any", tag, *sorted(hints)))
 
 
+def element_names(attributes: str) -> str:
+    """The values of class, id and role."""
+    return " ".join(value for name, value in _ATTRIBUTES.findall(attributes) if name.lower() in ("class", "id", "role"))
+
+
 def text_features(text: str, linked: int) -> tuple:
     share = min(1.0, linked / len(text))
     found = [(_AT["any"], 1.0), (_AT["text"], 1.0), (_AT["length"], np.log1p(len(text)) / 8), (_AT["links"], share)]
@@ -129,7 +133,7 @@ def parse(page: str) -> Tree:
                 stack.pop()
             marked = _MARKED.search(attributes)
             label = int(marked[1]) if marked else tree.labels[stack[-1][1]]
-            node = add(stack[-1][1], element_features(tag, attributes if len(attributes) < 2000 else attributes[:2000]), label)
+            node = add(stack[-1][1], element_features(tag, element_names(attributes)), label)
             if tag != "hr":
                 stack.append((tag, node))
     if end < len(page):
