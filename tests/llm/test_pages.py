@@ -6,6 +6,7 @@ import io
 import itertools
 
 import numpy as np
+import pytest
 
 from vellum.llm import extraction, warc
 
@@ -29,6 +30,17 @@ def test_archives_round_trip(spark, scratch):
     assert warc.write_archives(pages.limit(0), scratch) == []
 
 
+@pytest.mark.parametrize("payload", [b"a pagE", b"a pag"])
+def test_damaged_payloads_are_not_reported_as_right(spark, scratch, payload):
+    # The damage is made up for the test: the headers belong to the payload b"a page".
+    data = warc.record(1, "u", payload, 6, hashlib.sha256(b"a page").hexdigest(), None, "2020-01-01T00:00:00Z")
+    with gzip.open(f"{scratch}/x.warc.gz", "wb") as file:
+        file.write(data)
+    normal = warc.normalise_archives(spark, [f"file://{scratch}/x.warc.gz"], f"{scratch}/normal")
+    with pytest.raises(Exception, match="does not match its headers"):
+        warc.read_archives(spark, normal).collect()
+
+
 def test_records_are_found_in_one_stream_or_many_members():
     records = [warc.record(i, "u", b"x" * size, size, "d", None, "2020-01-01T00:00:00Z") for i, size in enumerate((0, 5, 300_000))]
     for data in (gzip.compress(b"".join(records)), b"".join(map(gzip.compress, records))):

@@ -7,6 +7,7 @@ own gzip member; a sidecar index beside the new file gives each record's offset
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 import zlib
@@ -176,7 +177,11 @@ def _page(name: str | None) -> int | None:
 def read_archives(spark: SparkSession, paths: list[str], key: str = "page_id") -> DataFrame:
     """The records of normalised archives, found by their indexes: the key, `url`, `record_type`,
     `payload_digest`, `payload_bytes` (of the full payload), `refers_to` and `payload`, which is
-    NULL for revisits."""
+    NULL for revisits.
+
+    Size and digest of a response are those of the payload that was read. A response whose headers
+    name others is damaged and raises an error. A revisit has no payload, so its headers count.
+    """
     names = [key, "url", "record_type", "payload_digest", "payload_bytes", "refers_to", "payload"]
     kinds = [T.LongType(), T.StringType(), T.StringType(), T.StringType(), T.LongType(), T.LongType(), T.BinaryType()]
     schema = T.StructType([T.StructField(n, k) for n, k in zip(names, kinds)])
@@ -195,9 +200,13 @@ def read_archives(spark: SparkSession, paths: list[str], key: str = "page_id") -
                 with system.open_input_file(place) as file:
                     for offset, length, kind, name in index:
                         warc, http, payload = read_record(file, offset, length)
-                        digest = warc["warc-payload-digest"].removeprefix("sha256:")
+                        digest, size = warc["warc-payload-digest"].removeprefix("sha256:"), int(http["content-length"])
+                        if kind == "response":
+                            named, digest, size = (digest, size), hashlib.sha256(payload).hexdigest(), len(payload)
+                            if named != (digest, size):
+                                raise ValueError(f"the payload of {name} in {path} does not match its headers")
                         refers_to = _page(warc.get("warc-refers-to"))
-                        rows.append((_page(name), warc.get("warc-target-uri"), kind, digest, int(http["content-length"]), refers_to, payload if kind == "response" else None))
+                        rows.append((_page(name), warc.get("warc-target-uri"), kind, digest, size, refers_to, payload if kind == "response" else None))
                         held += len(payload)
                         if held > 8_000_000 or len(rows) == 5_000:
                             yield batch_of(rows)
