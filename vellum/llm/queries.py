@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import contamination, extraction, near, packing, ranking, rules, suffixes, token_files, toxicity, warc
+from vellum.llm import contamination, extraction, near, packing, ranking, rules, secrets, suffixes, token_files, toxicity, warc
 from vellum.session import scratch_location
 from vellum.sources.tables import read_table
 
@@ -93,3 +93,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, without menus, adverts, comments and other surroundings."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return extraction.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds passwords, access keys and random strings.
+
+    Spans read `kind:start:end`. The checksum covers the kinds with a known form.
+    """
+    found = secrets.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    known = F.filter("secrets", lambda m: m["kind"].isin(*secrets.KNOWN))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda m: F.concat_ws(":", m["kind"], m["start"], m["end"])), ",")
+
+    counts = [F.size(F.filter("secrets", lambda m: m["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KNOWN]
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
