@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import contamination, extraction, near, packing, ranking, rules, secrets, suffixes, token_files, toxicity, warc
+from vellum.llm import contamination, extraction, merkle, near, packing, ranking, rules, secrets, suffixes, token_files, toxicity, warc
 from vellum.session import scratch_location
 from vellum.sources.tables import read_table
 
@@ -108,3 +108,21 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [F.size(F.filter("secrets", lambda m: m["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KNOWN]
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def row_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the hash tree of all documents, and a trial of its proof.
+
+    For a third of the documents the trial puts their text in lower case, as if it had been changed
+    after the manifest was made. `verified` tells whether the proof still leads to the root.
+    """
+    docs = read_table(spark, folder, "documents")
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    lowered = F.translate("text", secrets.UPPER, secrets.LOWER)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, merkle.row_digest([lowered if c == "text" else F.col(c) for c in columns]))
+    proofs = merkle.prove_rows(docs.withColumn("changed", changed), columns=columns, keep=("doc_id", "changed"))
+    proofs = proofs.withColumn("folded_root", merkle.folded(F.coalesce("changed", "leaf"), F.col("steps")))
+    return proofs.select(
+        "doc_id", "leaf", F.col("group_root").alias("subroot"), "root", F.sha2(merkle.proof_text(F.col("steps")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
