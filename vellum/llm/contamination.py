@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vellum.llm.memory import releasing
 from vellum.llm.near import shingle_sets
 from vellum.llm.text import groups, mix
 
@@ -132,7 +133,7 @@ def contained_items(
                         columns = [batch.column(0).take(pa.array(text_at + texts.first)), pa.array(wanted.keys[item]), pa.array(shared), pa.array(total), pa.array(shared / total)]
                         yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-        return docs.select(key, text).mapInArrow(run, schema)
+        return docs.select(key, text).mapInArrow(releasing(run), schema)
 
     return reduce(DataFrame.union, map(search, _blocks(items, item_key, item_text, size, percent, block)), spark.createDataFrame([], schema))
 
@@ -152,6 +153,6 @@ def without_items(docs: DataFrame, items: DataFrame, *, text: str = "text", item
                         keep[texts.first + hit] = False
                 yield batch.filter(pa.array(keep))
 
-        return docs.mapInArrow(run, docs.schema)
+        return docs.mapInArrow(releasing(run), docs.schema)
 
     return reduce(clean, _blocks(items, item_key, item_text, size, percent, block), docs)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vellum.llm.components import connected_components
+from vellum.llm.memory import release, releasing
 from vellum.llm.text import Texts, distinct_pairs, groups, mix, shingles, span_hashes, words
 from vellum.session import materialize
 
@@ -124,6 +125,8 @@ def _confirm(size: int, percent: int):
         cuts = np.flatnonzero(np.r_[True, cluster[order][1:] != cluster[order][:-1], True]) if len(order) else []
         for a, b in zip(cuts[:-1], cuts[1:]):
             links += _forest(keys[order[a:b]], [sets[i] for i in order[a:b]], percent)
+        del sets, table
+        release()
         return pa.table({"u": pa.array([u for u, _ in links], pa.int64()), "v": pa.array([v for _, v in links], pa.int64())})
 
     return run
@@ -145,7 +148,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     sketch = "key long, n_shingles long, print long, other long, bands array<long>"
-    sketches = materialize(docs.mapInArrow(_sketch(size), sketch), "sketches")
+    sketches = materialize(docs.mapInArrow(releasing(_sketch(size)), sketch), "sketches")
     same = ["n_shingles", "print", "other"]
     classes = sketches.where("n_shingles > 0 AND key IS NOT NULL").groupBy(*same).agg(F.min(F.struct("key", "bands")).alias("first"))
     classes = classes.select(*same, F.col("first.key").alias("class"), F.col("first.bands").alias("bands"))

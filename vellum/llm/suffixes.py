@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vellum.llm.memory import releasing
 from vellum.llm.text import Texts, groups, mix, span_hashes
 
 ANCHOR = 40
@@ -349,7 +350,7 @@ def _sampled_splitters(texts: DataFrame, length: int, buckets: int, share: float
         keys = np.sort(np.concatenate(keys))
         yield pa.RecordBatch.from_pydict({"key": keys[:: 1 + len(keys) // 100].view(np.int64)})
 
-    sample = texts.sample(share, seed=7).mapInArrow(run, "key long").toPandas()["key"].to_numpy(np.int64)
+    sample = texts.sample(share, seed=7).mapInArrow(releasing(run), "key long").toPandas()["key"].to_numpy(np.int64)
     keys = np.sort(np.concatenate([sample.view(np.uint64), np.linspace(0, 2**64 - 2**12, 17).astype(np.uint64)]))
     return np.unique(keys[np.linspace(0, len(keys) - 1, buckets + 1).astype(int)[1:-1]])
 
@@ -377,24 +378,24 @@ def repeated_spans(
 
     marks = (
         texts.select("row", "text")
-        .mapInArrow(_send_runs(length, splitters), packed)
+        .mapInArrow(releasing(_send_runs(length, splitters)), packed)
         .repartition(parts, "bucket")
-        .mapInArrow(_sort_runs(length, splitters, crowded), MARKS)
+        .mapInArrow(releasing(_sort_runs(length, splitters, crowded)), MARKS)
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "end", "flag", "bucket")).alias("marks"))
     )
     spans = (
         texts.select("row", "text")
         .join(marks.hint("shuffle_hash"), "row")
-        .mapInArrow(_send_passages(length, splitters), packed)
+        .mapInArrow(releasing(_send_passages(length, splitters)), packed)
         .repartition(parts, "bucket")
-        .mapInArrow(_sort_passages(length), "row long, start long, end long")
+        .mapInArrow(releasing(_sort_passages(length)), "row long, start long, end long")
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
     joined = texts.join(spans.hint("shuffle_hash"), "row", "left").select("rest", "text", "spans")
     pairs = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
-    merged = joined.mapInArrow(_merge_spans(joined.columns), T.StructType([*joined.schema.fields[:2], T.StructField("spans", pairs)]))
+    merged = joined.mapInArrow(releasing(_merge_spans(joined.columns)), T.StructType([*joined.schema.fields[:2], T.StructField("spans", pairs)]))
     order = [F.col("text").alias(name) if name == text else F.col("rest").getField(name).alias(name) for name in docs.columns if name != "spans"]
     return merged.select(*order, "spans")
 
@@ -445,7 +446,7 @@ def cut_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", len
             count = np.bincount(spans[0], minlength=len(texts))
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(size), pa.array(size - kept), pa.array(count), column], names=schema.names)
 
-    return repeated_spans(docs.select(key, text), key=key, text=text, length=length).select(key, text, "spans").mapInArrow(run, schema)
+    return repeated_spans(docs.select(key, text), key=key, text=text, length=length).select(key, text, "spans").mapInArrow(releasing(run), schema)
 
 
 def without_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
@@ -465,7 +466,7 @@ def without_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
             columns[place] = pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return marked.mapInArrow(run, schema)
+    return marked.mapInArrow(releasing(run), schema)
 
 
 def _with_spans(batches: Iterator[pa.RecordBatch], text: int, spans: int) -> Iterator[tuple]:

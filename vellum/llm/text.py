@@ -52,6 +52,10 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return tables[0], tables[1]
 
 
+def forget_powers() -> None:
+    _powers.cache_clear()
+
+
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(max(21, int(size).bit_length()))
 
