@@ -29,11 +29,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Rows are told apart by a number of their own, as they may repeat and ids may be NULL or shared.
     A row with a NULL id is kept only if no row of its group has an id.
     """
-    rows = materialize(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
-    found = near.near_duplicates(rows, key="row_id", size=5, percent=80).select("row_id", "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
-    first = rows.select("row_id", "doc_id").join(found, "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.row_id").hint("shuffle_hash"), "row_id", "left_semi").select(*docs.columns)
+    number = "row_id"
+    while number in docs.columns:
+        number += "_"
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "rows")
+    found = near.near_duplicates(rows, key=number, size=5, percent=80).select(number, "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", number)
+    first = rows.select(number, "doc_id").join(found, number).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(f"first.{number}").hint("shuffle_hash"), number, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
