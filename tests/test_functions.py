@@ -1,12 +1,13 @@
 """Literal edge cases of the parsing, trimming and rendering expressions."""
 
 import datetime as dt
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
 
 from vellum.functions import (
+    differs_by_more,
     line_amount,
     midnight_utc,
     parse_bigint,
@@ -110,3 +111,19 @@ def test_invoice_name_rule_rejects_a_trailing_line_break(spark):
     got = spark.createDataFrame([("invoice_O1_20240101.pdf\n",)], "v string").select(
         name_parts(F.col("v"))[0].alias("o")).first()["o"]
     assert got is None
+
+
+def test_large_amounts_stay_exact(spark):
+    rows = [(10**18, "10000000000"), (3, "10000000000.000000001"), (-7, "99999999999999999999999999.5"), (9, "-0.000000001"), (None, "1")]
+    df = spark.createDataFrame(rows, "q long, p string").select(line_amount("q", F.col("p").cast("decimal(38,9)")).alias("a"))
+    with localcontext() as exact:
+        exact.prec = 60
+        want = [None if q is None else q * Decimal(p) for q, p in rows]
+    assert [r["a"] for r in df.collect()] == want
+
+
+def test_differences_are_judged_exactly_at_any_size(spark):
+    big = "99999999999999999999999999999"
+    rows = [("2.000000001", "1"), ("2", "1"), ("-0.5", "0.5"), ("-0.6", "0.5"), (big, "-" + big), (big + ".5", big), (None, "1"), ("5", "7")]
+    df = spark.createDataFrame(rows, "a string, b string").select(differs_by_more(F.col("a").cast("decimal(38,9)"), F.col("b").cast("decimal(38,9)"), 1).alias("d"))
+    assert [r["d"] for r in df.collect()] == [True, False, False, True, True, False, None, True]

@@ -3,9 +3,11 @@
 import datetime as dt
 import os
 
+import compare
 import pytest
 from pyspark.sql import functions as F
 
+from vellum.operators.merge import curated_view
 from vellum.plans import jobs
 from vellum.schemas import ENTITIES
 from vellum.sources.landing import read_landing_csv
@@ -97,6 +99,54 @@ def test_two_batches_then_replay(spark, scratch):
     assert len(audit) == 1 and audit[0]["status"] == "SUCCESS"
 
 
+def curated_equal_merges(spark, land, wh):
+    """Every curated table equals one pass over all lines in the landing folder."""
+    for name, entity in ENTITIES.items():
+        want = curated_view(entity, read_landing_csv(spark, f"{land}/{name}", entity))
+        assert compare.rows_of_spark(wh.read(name)) == compare.rows_of_spark(want), name
+
+
+def test_corrected_extended_and_withdrawn_lines(spark, scratch):
+    wh_root = f"{scratch}/wh"
+    day1, day2, day3 = "2024-01-07", "2024-01-14", "2024-01-21"
+    old_o1, old_o2 = BATCH1["orders"]
+    new_o1, o3 = BATCH2["orders"]
+    corrected = (*new_o1[:4], "21.00", new_o1[5])
+    deliveries = [
+        ([(day1, BATCH1), (day2, BATCH2)], None),
+        # A line of a day that was loaded before is corrected, and one is added.
+        ([(day1, BATCH1), (day2, {"orders": [corrected, o3, ("O4", "C1", "01/08/2024", "new", "9", None)]})], {("O1", "CHANGED"), ("O4", "ADDED")}),
+        # The second day is withdrawn: O1 falls back to its first line, O3 and O4 are gone.
+        ([(day1, BATCH1)], {("O1", "CHANGED"), ("O3", "REMOVED"), ("O4", "REMOVED")}),
+        # A line moves to another day, and one is repeated.
+        ([(day1, {**BATCH1, "orders": [old_o1, old_o1]}), (day3, {"orders": [old_o2]})], {("O2", "CHANGED")}),
+        ([(day1, {**BATCH1, "orders": [old_o1, old_o1]}), (day3, {"orders": [old_o2]})], set()),
+    ]
+    for number, (batches, changes) in enumerate(deliveries):
+        land = f"{scratch}/landing-{number}"
+        landing(land, batches)
+        found = jobs.reload_extracts(spark, land, wh_root, f"load-{number}", AS_OF)
+        if changes is not None:
+            assert {(r["record_id"], r["change"]) for r in found.collect()} == changes
+        curated_equal_merges(spark, land, Warehouse(spark, wh_root))
+
+
+def test_a_load_that_stopped_half_way_is_made_good(spark, scratch, monkeypatch):
+    wh_root = f"{scratch}/wh"
+    first, other = f"{scratch}/first", f"{scratch}/other"
+    landing(first, [("2024-01-07", BATCH1)])
+    landing(other, [("2024-01-07", {**BATCH1, "customers": [("C1", "Anna", None, None, None, None)]})])
+    jobs.structured_load(spark, first, wh_root, "load-1", AS_OF)
+    merge = jobs.apply_changed_days
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "apply_changed_days", lambda entity, *rest: merge(entity, *rest) if entity.name == "customers" else 1 / 0)
+        landing(other, [("2024-01-07", {"orders": BATCH2["orders"]})])
+        with pytest.raises(ZeroDivisionError):
+            jobs.structured_load(spark, other, wh_root, "load-2", AS_OF)
+    jobs.structured_load(spark, first, wh_root, "load-3", AS_OF)  # the source went back to its first delivery
+    curated_equal_merges(spark, first, Warehouse(spark, wh_root))
+
+
 def test_null_key_fails_before_curated_tables_change(spark, scratch):
     land, wh_root = f"{scratch}/landing", f"{scratch}/wh"
     landing(land, [("2024-01-07", BATCH1)])

@@ -1,6 +1,6 @@
 """Column expressions shared by every operator.  All are JVM-side built-ins."""
 
-from vellum.functions.money import exact_difference, line_amount, plain_decimal_text
+from vellum.functions.money import differs_by_more, exact_difference, line_amount, plain_decimal_text
 from vellum.functions.parse import (
     parse_bigint,
     parse_decimal,
@@ -12,6 +12,7 @@ from vellum.functions.time import midnight_utc, month_start, utc_date, week_mond
 
 __all__ = [
     "capture",
+    "differs_by_more",
     "exact_difference",
     "line_amount",
     "midnight_utc",

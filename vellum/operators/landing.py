@@ -22,6 +22,23 @@ def line_counts(raw: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def line_fingerprints(raw: dict[str, DataFrame]) -> DataFrame:
+    """Per entity and ingestion day, the number of lines and a fingerprint of their content.
+
+    The fingerprint adds up two hashes of every line, so it depends neither on the order of the
+    lines nor on how they are spread over files, but changes with any line that is added,
+    removed or altered.
+    """
+    parts = []
+    for name, df in raw.items():
+        cells = [F.coalesce(F.concat(F.octet_length(c), F.lit(":"), F.col(c)), F.lit("-")) for c in ENTITIES[name].columns]
+        line = F.concat(*cells)
+        sums = [F.sum(h.cast("decimal(20,0)")).cast("string") for h in (F.xxhash64(line), F.xxhash64(F.lit(1), line))]
+        found = df.groupBy(INGEST_DATE).agg(F.count(F.lit(1)).alias("line_count"), F.concat_ws(":", *sums).alias("fingerprint"))
+        parts.append(found.select(F.lit(name).alias("entity"), INGEST_DATE, "line_count", "fingerprint"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def duplicate_keys(raw: dict[str, DataFrame]) -> DataFrame:
     """Keys on more than one line of one batch, with line and distinct-version counts.
 

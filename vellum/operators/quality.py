@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vellum.functions import exact_difference, line_amount, plain_decimal_text
+from vellum.functions import differs_by_more, line_amount, plain_decimal_text
 from vellum.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PDF_MANIFEST, RETURNS, Entity
 
 MONEY_TOLERANCE = 1
@@ -41,7 +41,7 @@ def any_null(cols) -> Column:
 
 def differs(a: Column, b: Column, tolerance=MONEY_TOLERANCE) -> Column:
     """|a - b| > tolerance, exactly; NULL (not flagged) when either side is NULL."""
-    return F.abs(exact_difference(a, b)) > F.lit(tolerance)
+    return differs_by_more(a, b, tolerance)
 
 
 def item_totals(items: DataFrame) -> DataFrame:

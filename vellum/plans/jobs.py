@@ -21,12 +21,12 @@ from vellum.operators import documents as docs
 from vellum.operators import housekeeping as hk
 from vellum.operators import index as idx
 from vellum.operators import quality, runs
-from vellum.operators.landing import line_counts
-from vellum.operators.merge import apply_batches
+from vellum.operators.landing import line_counts, line_fingerprints
+from vellum.operators.merge import apply_changed_days, changed_records
 from vellum.schemas import ENTITIES, STEP_OUTCOMES
 from vellum.sources.files import fetch_documents, list_objects, move_files
 from vellum.sources.landing import read_landing_csv
-from vellum.sources.warehouse import Warehouse
+from vellum.sources.warehouse import APPLIED_BATCHES, Warehouse
 
 STRUCTURED_LOAD = "structured_load"
 DOCUMENT_ARCHIVAL = "document_archival"
@@ -90,40 +90,48 @@ def _with_audit(wh: Warehouse, log: StepLog, body: Callable[[], DataFrame]) -> D
 
 
 def land_raw(spark: SparkSession, landing_root: str, wh: Warehouse) -> DataFrame:
-    """Load each entity's landing CSVs into its raw table, replacing the ingestion days they
-    hold (other days stay); returns lines per entity and ingestion day.
+    """Replace each entity's raw table by its landing CSVs; returns lines per entity and ingestion day.
 
-    Every declared column is selected when writing, so the strict CSV parser checks the
-    field count of every line.
+    Days that are no longer in the landing folder are withdrawn.  Every declared column is
+    selected when writing, so the strict CSV parser checks the field count of every line.
     """
     for name, entity in ENTITIES.items():
-        wh.append(f"raw_{name}", read_landing_csv(spark, f"{landing_root.rstrip('/')}/{name}", entity))
+        wh.replace(f"raw_{name}", read_landing_csv(spark, f"{landing_root.rstrip('/')}/{name}", entity))
     return line_counts({name: wh.read(f"raw_{name}") for name in ENTITIES})
 
 
-def pending_batches(wh: Warehouse, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Per entity, the raw lines of ingestion days not applied to its curated table yet.
+class AppliedDays:
+    """Which content of each ingestion day the curated tables reflect.
 
-    The applied days (one per weekly batch, so a short list) are read on the driver and
-    become a partition filter on the raw table.
+    The list has one entry for each entity and day, so it is compared on the driver.
     """
-    applied = wh.read("applied_batches")
-    done: dict[str, list] = {name: [] for name in raw}
-    if applied is not None:
-        for row in applied.select("entity", "_ingest_date").distinct().collect():
-            done.setdefault(row["entity"], []).append(row["_ingest_date"])
-    return {
-        name: df.filter(~F.col("_ingest_date").isin(done[name])) if done[name] else df for name, df in raw.items()
-    }
 
+    def __init__(self, wh: Warehouse, raw: dict[str, DataFrame]):
+        self.wh = wh
+        applied = wh.read("applied_batches")
+        self.old = {} if applied is None else self._days(applied)
+        self.new = self._days(line_fingerprints(raw))
 
-def record_batches(wh: Warehouse, pending: dict[str, DataFrame], run_id: str) -> None:
-    """Remember which ingestion days each curated table now reflects."""
-    days = reduce(
-        DataFrame.unionByName,
-        [df.select(F.lit(name).alias("entity"), "_ingest_date").distinct() for name, df in pending.items()],
-    ).withColumn("run_id", F.lit(run_id))
-    wh.replace_rows("applied_batches", days, ["entity", "_ingest_date"])
+    @staticmethod
+    def _days(df: DataFrame) -> dict[tuple, tuple]:
+        return {(r["entity"], r["_ingest_date"]): (r["line_count"], r["fingerprint"]) for r in df.collect()}
+
+    def changed(self, entity: str) -> list[date]:
+        """Days whose lines are new, altered or withdrawn since the last load."""
+        keys = self.old.keys() | self.new.keys()
+        return sorted(k[1] for k in keys if k[0] == entity and self.old.get(k) != self.new.get(k))
+
+    def _store(self, days: dict[tuple, tuple], run_id: str) -> None:
+        rows = [(entity, day, run_id, *content) for (entity, day), content in days.items()]
+        self.wh.replace("applied_batches", self.wh.spark.createDataFrame(rows, APPLIED_BATCHES))
+
+    def begin(self, run_id: str) -> None:
+        """Mark the changed days as unsettled, so that a load that stops half-way applies them again."""
+        keys = self.old.keys() | self.new.keys()
+        self._store({k: self.old[k] if self.old.get(k) == self.new.get(k) else (None, None) for k in keys}, run_id)
+
+    def finish(self, run_id: str) -> None:
+        self._store(self.new, run_id)
 
 
 def null_key_entities(raw: dict[str, DataFrame]) -> list[str]:
@@ -132,6 +140,8 @@ def null_key_entities(raw: dict[str, DataFrame]) -> list[str]:
         df.filter(F.col(ENTITIES[name].key).isNull()).select(F.lit(name).alias("entity")).limit(1)
         for name, df in raw.items()
     ]
+    if not probes:
+        return []
     return sorted({r["entity"] for r in reduce(DataFrame.unionByName, probes).collect()})
 
 
@@ -140,6 +150,10 @@ def structured_load(
 ) -> DataFrame:
     """Land six extracts, upsert them into curated tables, run the checks, log the run.
 
+    The landing folder holds everything that the source stands by.  Days whose lines differ from the
+    last load's are applied again, and records whose lines were withdrawn disappear, so the
+    curated tables always equal a pass over the whole delivery.
+
     Returns the failure-log rows of ``run_id``.  A NULL key in any entity fails the run
     before any curated table changes.
     """
@@ -149,17 +163,19 @@ def structured_load(
     def body() -> DataFrame:
         with log.step("load_raw_tables"):
             land_raw(spark, landing_root, wh)
-        pending = pending_batches(wh, {name: wh.read(f"raw_{name}") for name in ENTITIES})
+        raw = {name: wh.read(f"raw_{name}") for name in ENTITIES}
+        days = AppliedDays(wh, raw)
+        changed = {name: days.changed(name) for name in ENTITIES}
         with log.step("check_keys"):
-            bad = null_key_entities(pending)
+            bad = null_key_entities({name: df.filter(F.col("_ingest_date").isin(*changed[name])) for name, df in raw.items() if changed[name]})
             if bad:
                 raise RunFailed(f"NULL keys in landing {', '.join(bad)}; no curated table was changed")
+        days.begin(run_id)
         for name, entity in ENTITIES.items():
             with log.step(f"merge_{name}"):
-                if wh.exists(name) and pending[name].isEmpty():
-                    continue
-                wh.replace(name, apply_batches(entity, wh.read(name), pending[name]))
-        record_batches(wh, pending, run_id)
+                if changed[name] or not wh.exists(name):
+                    wh.replace(name, apply_changed_days(entity, wh.read(name), raw[name], changed[name]))
+        days.finish(run_id)
         with log.step("run_dq_checks"):
             curated = {name: wh.read(name) for name in ENTITIES}
             wh.append("dq_failures", quality.run_checks(curated, run_id, as_of))
@@ -168,6 +184,20 @@ def structured_load(
     return _with_audit(wh, log, body)
 
 
+def reload_extracts(
+    spark: SparkSession, landing_root: str, warehouse_root: str, run_id: str, as_of: datetime
+) -> DataFrame:
+    """Load extracts that the source has corrected, and report which curated records changed."""
+    wh = Warehouse(spark, warehouse_root)
+    versions = {name: wh.versions(name) for name in ENTITIES}
+    before = {name: wh.read(name) for name in ENTITIES}
+    structured_load(spark, landing_root, warehouse_root, run_id, as_of)
+    touched = {name: wh.read(name) for name in ENTITIES if wh.versions(name) != versions[name]}
+    if not touched:
+        return spark.createDataFrame([], "entity string, record_id string, change string")
+    return changed_records(before, touched)
+
+
 # -- document archival -----------------------------------------------------------------
 
 

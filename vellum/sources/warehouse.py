@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from vellum import schemas
 from vellum.functions import utc_date
@@ -80,7 +80,13 @@ MOVE_OUTCOMES = StructType(
 
 
 APPLIED_BATCHES = StructType(
-    [StructField("entity", StringType()), StructField("_ingest_date", DateType()), StructField("run_id", StringType())]
+    [
+        StructField("entity", StringType()),
+        StructField("_ingest_date", DateType()),
+        StructField("run_id", StringType()),
+        StructField("line_count", LongType()),
+        StructField("fingerprint", StringType()),
+    ]
 )
 
 
