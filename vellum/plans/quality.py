@@ -6,11 +6,16 @@ from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vellum.operators import quality
 from vellum.operators.landing import duplicate_keys, parse_rejects
+from vellum.operators.merge import curated_view
+from vellum.operators.quality_history import extended_history, quality_history
 from vellum.plans.context import DEFAULT_AS_OF, DEFAULT_AS_OF_DATE, DEFAULT_RUN_ID, Tables
-from vellum.schemas import ENTITIES
+from vellum.schemas import ENTITIES, INGEST_DATE
+from vellum.session import scratch_location
+from vellum.sources.warehouse import Warehouse
 
 
 def check_invalid_customer_fk(spark: SparkSession, tables: str, run_id: str = DEFAULT_RUN_ID, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -97,3 +102,22 @@ def duplicate_landing_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Keys sent on more than one line within one weekly extract."""
     t = Tables(spark, tables)
     return duplicate_keys({name: t.landing(name) for name in ENTITIES})
+
+
+def quality_check_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Since when each failure has stood and which weekly extract mended it.
+
+    The history up to the last extract but one is stored, then the last one is taken into it, as a
+    weekly job does.
+    """
+    t = Tables(spark, tables)
+    raw = {name: t.landing(name) for name in ENTITIES}
+    last = reduce(DataFrame.unionByName, [df.agg(F.max(INGEST_DATE).alias("day")) for df in raw.values()]).agg(F.max("day")).first()[0]
+    earlier = {name: df.filter(F.col(INGEST_DATE) < F.lit(last)) for name, df in raw.items()}
+    wh = Warehouse(spark, scratch_location(spark, "quality-history"))
+    wh.replace("quality_history", quality_history(earlier))
+    if last is not None:
+        extract = {name: df.filter(F.col(INGEST_DATE) == F.lit(last)) for name, df in raw.items()}
+        before = {name: curated_view(entity, earlier[name]) for name, entity in ENTITIES.items()}
+        wh.replace("quality_history", extended_history(wh.read("quality_history"), extract, before, t.curated_all(), last))
+    return wh.read("quality_history")
