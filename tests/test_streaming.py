@@ -4,13 +4,16 @@ across restarts and replays."""
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import compare
 from conftest import tables
+from vellum.operators.index import reconcile_orphans
 from vellum.operators.merge import merge_entity
 from vellum.plans import documents, operations
 from vellum.plans.context import Tables
 from vellum.schemas import ORDERS
+from vellum.sources.files import list_objects
 from vellum.streaming import jobs
 
 
@@ -111,3 +114,41 @@ def test_order_stream_fails_a_batch_with_a_null_key_and_keeps_earlier_batches(sp
     with pytest.raises(Exception, match="NULL order_id"):
         jobs.run_to_end(jobs.start_order_upserts(spark, src, out, ck, {"availableNow": True}))
     assert [r["order_id"] for r in jobs.order_upserts_view(spark, out).collect()] == ["O1"]
+
+
+def test_orphans_wait_for_their_order_in_any_order_of_arrival(spark, scratch):
+    index, orders = os.path.join(scratch, "index"), os.path.join(scratch, "orders")
+    later = hide(split("pdf_index", "sf0.01", index, 4)[2:]), hide(split("landing_orders", "sf0.01", orders, 4)[:2])
+    index, orders = f"{index}/*.parquet", f"{orders}/*.parquet"
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    t = Tables(spark, tables("sf0.01"))
+    for restore in (None, *later):
+        if restore:
+            restore()
+        jobs.run_to_end(jobs.start_orphan_promotion(spark, index, orders, out, ck, {"availableNow": True}))
+        so_far = reconcile_orphans(spark.read.parquet(index), spark.read.parquet(orders))
+        same(jobs.orphan_promotion_view(spark, out), so_far)
+    same(so_far, reconcile_orphans(t.table("pdf_index"), t.landing("orders")))
+
+
+def test_landing_files_are_picked_up_once_across_restarts(spark, scratch):
+    store, out, ck = (os.path.join(scratch, name) for name in ("store", "out", "ck"))
+    portions = [["a/x.pdf", "a/b/x.pdf", "_hidden.pdf", "note.txt"], [".dot.pdf", "a/old.pdf", "X.PDF"], [], ["a/b/c/é x.pdf"]]
+    want = []
+    for portion in portions:
+        for path in portion:
+            full = os.path.join(store, "in", path)
+            os.makedirs(os.path.dirname(full), exist_ok=True)
+            open(full, "w").close()
+            os.utime(full, (1, 1))  # an old file that is moved here keeps its time
+            want += [(f"in/{path}", path.rsplit("/")[-1])] if path.endswith(".pdf") else []
+        jobs.run_to_end(jobs.start_landing_files(spark, store, "in", out, ck, {"availableNow": True}))
+        assert sorted(map(tuple, jobs.landing_files_view(spark, out).collect())) == sorted(want)
+
+
+def test_one_flat_folder_is_listed_by_several_tasks(spark, scratch):
+    for i in range(40):
+        open(os.path.join(scratch, f"{i}.pdf"), "w").close()
+    rows = list_objects(spark, scratch, "").select("path", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r["path"] for r in rows) == sorted(f"{i}.pdf" for i in range(40))
+    assert len({r["task"] for r in rows}) > 4

@@ -658,6 +658,7 @@ BY_QUERY = {
     "orphan_report": ORPHAN_REPORT,
     "quarantine_backlog": QUARANTINE_BACKLOG,
     "reconcile_orphans": RECONCILE_ORPHANS,
+    "stream_orphan_promotion": RECONCILE_ORPHANS,
     "weekly_dq_summary": WEEKLY_DQ_SUMMARY,
     "purge_audit_log": PURGE_AUDIT_LOG,
     "dq_failure_trend": DQ_FAILURE_TREND,

@@ -68,3 +68,14 @@ def stream_run_status(spark: SparkSession, tables: str, location: str | None = N
         jobs.start_run_status(spark, _source(tables, "step_outcomes"), f"{location}/table", f"{location}/checkpoint", AVAILABLE_NOW)
     )
     return jobs.run_status_view(spark, f"{location}/table")
+
+
+def stream_orphan_promotion(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
+    """The document index with orphans promoted as their orders arrive."""
+    location = location or scratch_location(spark, "orphan-promotion")
+    jobs.run_to_end(
+        jobs.start_orphan_promotion(
+            spark, _source(tables, "pdf_index"), _source(tables, "landing_orders"), f"{location}/table", f"{location}/checkpoint", AVAILABLE_NOW
+        )
+    )
+    return jobs.orphan_promotion_view(spark, f"{location}/table")

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from vellum.sources.listing import StoredFiles
+
 
 def arrow_uri(path: str) -> str:
     """A location as :mod:`pyarrow.fs` expects it.
@@ -82,46 +84,14 @@ def move_files(plan: DataFrame, store_root: str) -> DataFrame:
     return plan.repartition("source").mapInPandas(_mover(arrow_uri(store_root)), out_schema)
 
 
-def _walker(store_root: str):
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(store_root)
-        base = base.rstrip("/")
-        for batch in batches:
-            rows = []
-            for root in batch["root"]:
-                info = filesystem.get_file_info(f"{base}/{root}")
-                if info.type == pafs.FileType.File:
-                    infos = [info]
-                else:
-                    infos = filesystem.get_file_info(pafs.FileSelector(f"{base}/{root}", recursive=True))
-                for item in infos:
-                    if item.type == pafs.FileType.File:
-                        rel = item.path[len(base) + 1:]
-                        rows.append((rel, rel.rsplit("/", 1)[-1], item.size, item.mtime))
-            yield pd.DataFrame(rows, columns=["path", "file_name", "size_bytes", "modified_at"])
-
-    return walk
-
-
 def list_objects(spark, store_root: str, prefix: str) -> DataFrame:
     """Every object under ``prefix`` (recursively): ``path, file_name, size_bytes, modified_at``.
 
-    Unlike the ``binaryFile`` source this keeps zero-byte objects and names starting with
-    ``_``.  The entries directly under ``prefix`` are listed on the driver (one level only)
-    and each is walked by its own task.
+    Unlike the ``binaryFile`` source this keeps zero-byte objects and names starting with ``_``.
+    All listing runs in tasks (see :mod:`vellum.sources.listing`).
     """
-    from pyarrow import fs as pafs
-
-    store_root = arrow_uri(store_root)
-    filesystem, base = pafs.FileSystem.from_uri(store_root)
-    base = base.rstrip("/")
-    top = filesystem.get_file_info(pafs.FileSelector(f"{base}/{prefix}".rstrip("/"), allow_not_found=True))
-    roots = [info.path[len(base) + 1:] for info in top]
-    schema = "path string, file_name string, size_bytes bigint, modified_at timestamp"
-    seeds = spark.createDataFrame([(r,) for r in roots], "root string")
-    return seeds.repartition(max(1, min(len(roots), 1000))).mapInPandas(_walker(store_root), schema)
+    spark.dataSource.register(StoredFiles)
+    return spark.read.format("stored_files").option("root", arrow_uri(store_root)).option("prefix", prefix).load()
 
 
 def pdf_first_page_text(content: bytes) -> str | None:

@@ -7,8 +7,6 @@ reads the current result back as a DataFrame.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +16,10 @@ from vellum.functions import week_monday
 from vellum.operators import documents as docs
 from vellum.operators import runs
 from vellum.operators.cleanse import cleanse
+from vellum.operators.index import reconcile_orphans
 from vellum.operators.merge import fail_on_null_key
+from vellum.sources.files import arrow_uri
+from vellum.sources.listing import StoredFiles
 from vellum.streaming.sink import batch_writer, current_rows
 
 ORDERS = schemas.ORDERS
@@ -153,6 +154,51 @@ def run_status_view(spark: SparkSession, location: str) -> DataFrame:
     return current_rows(spark, location, ["run_id", "dag_id"], ["status", "started_at", "ended_at"])
 
 
+# -- orphan promotion ---------------------------------------------------------------------
+
+
+def start_orphan_promotion(
+    spark: SparkSession, index_source: str, orders_source: str, location: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Promote orphaned documents as soon as their order arrives, while index and orders both grow.
+
+    The state holds two sets of order ids, those that orphans wait for and those that have
+    arrived, and joins them without a time limit.  It keeps ids instead of rows, so an order that
+    many documents wait for takes one entry.  A micro-batch stores its index rows as they came,
+    and the ids whose orphans are promoted by it.
+    """
+    index = spark.readStream.schema(schemas.PDF_INDEX).parquet(index_source)
+    lines = spark.readStream.schema(schemas.raw_table_schema(ORDERS)).parquet(orders_source)
+    arrived = fail_on_null_key(lines.select("order_id"), "order_id", "streamed landing orders").dropDuplicates(["order_id"])
+    awaited = index.filter("status = 'ORPHAN' AND order_id IS NOT NULL").select("order_id").dropDuplicates(["order_id"])
+    promoted = awaited.join(arrived, "order_id").select(F.lit(True).alias("promoted"), "order_id")
+    rows = index.select(F.lit(False).alias("promoted"), *index.columns).unionByName(promoted, allowMissingColumns=True)
+    return _start(rows, "append", location, checkpoint, trigger)
+
+
+def orphan_promotion_view(spark: SparkSession, location: str) -> DataFrame:
+    """The document index with the promotions made so far."""
+    stored = spark.read.parquet(location)
+    return reconcile_orphans(stored.filter("NOT promoted"), stored.filter("promoted"))
+
+
+# -- landing files ------------------------------------------------------------------------
+
+
+def start_landing_files(
+    spark: SparkSession, store_root: str, prefix: str, location: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Pick up each invoice file below a folder of the store once, however often the job restarts."""
+    spark.dataSource.register(StoredFiles)
+    seen = spark.readStream.format("stored_files").option("root", arrow_uri(store_root)).option("prefix", prefix).load()
+    new = seen.filter(F.col("file_name").endswith(".pdf")).select("path", "file_name").dropDuplicates(["path"])
+    return _start(new, "append", location, checkpoint, trigger)
+
+
+def landing_files_view(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.parquet(location).select("path", "file_name")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a query started with an ``availableNow`` trigger and surface its error."""
     query.awaitTermination()
