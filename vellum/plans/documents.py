@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from vellum.operators import documents as docs
 from vellum.operators import index as idx
+from vellum.operators.incidents import failure_incidents
+from vellum.operators.near_names import near_names
 from vellum.plans.context import DEFAULT_AS_OF, DEFAULT_RUN_ID, Tables
 
 
@@ -151,3 +153,17 @@ def archive_volume_by_month(spark: SparkSession, tables: str, run_id: str = DEFA
 def index_repeated_attempts(spark: SparkSession, tables: str) -> DataFrame:
     """Attempts that stand in the index more than once for the same file and run."""
     return idx.repeated_attempts(Tables(spark, tables).table("pdf_index"))
+
+
+def near_manifest_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Manifest names within two typing errors of new landing files that have no manifest line."""
+    t = Tables(spark, tables)
+    manifest = t.curated("pdf_manifest").select(F.col("file_name").alias("manifest_name"), "order_id")
+    unnamed = new_documents(spark, tables).join(manifest, F.col("file_name") == F.col("manifest_name"), "left_anti")
+    pairs = near_names(unnamed, manifest, "file_name", "manifest_name")
+    return pairs.join(manifest, "manifest_name").select("file_name", "manifest_name", "distance", "order_id")
+
+
+def archive_failure_incidents(spark: SparkSession, tables: str, gap_minutes: int = 60) -> DataFrame:
+    """Failed attempts to move invoices, grouped into incidents by time."""
+    return failure_incidents(Tables(spark, tables).table("pdf_index"), gap_minutes)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.operators import quality
+from vellum.operators import quality, rule_sets
 from vellum.operators.landing import duplicate_keys, parse_rejects
 from vellum.operators.merge import curated_view
 from vellum.operators.quality_history import extended_history, quality_history
@@ -121,3 +121,9 @@ def quality_check_history(spark: SparkSession, tables: str) -> DataFrame:
         before = {name: curated_view(entity, earlier[name]) for name, entity in ENTITIES.items()}
         wh.replace("quality_history", extended_history(wh.read("quality_history"), extract, before, t.curated_all(), last))
     return wh.read("quality_history")
+
+
+def rules_failing_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality rules that fail on the same orders, with support and confidence."""
+    c = Tables(spark, tables).curated_all()
+    return rule_sets.rules_failing_together(quality.run_checks(c, DEFAULT_RUN_ID, DEFAULT_AS_OF), c["orders"], c["order_items"], c["payments"])

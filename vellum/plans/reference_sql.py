@@ -609,6 +609,31 @@ EXPORT_ORDER_RECORDS = _with("orders", "customers", "order_items", "payments", "
 )
 
 # Query name -> reference SQL, for every plan that has one.
+PAYMENTS_AT_ORDER_VERSION = (
+    _with("payments", "orders")
+    + f", h AS ({ORDER_CHANGE_HISTORY}), p AS (SELECT *, CAST(timezone('UTC', _curated_at) AS DATE) AS landed_on FROM cur_payments) "
+    "SELECT p.payment_id, p.order_id, p.amount, p.landed_on, h.valid_from, h.order_total AS total_then, o.order_total AS total_now, "
+    "abs(p.amount - h.order_total) <= 1 AS matched_then, abs(p.amount - o.order_total) <= 1 AS matches_now "
+    "FROM p JOIN cur_orders o ON o.order_id = p.order_id LEFT JOIN h ON h.order_id = p.order_id AND h.valid_from <= p.landed_on "
+    "AND (h.valid_to IS NULL OR h.valid_to > p.landed_on)"
+)
+
+NEAR_MANIFEST_NAMES = (
+    _with("pdf_manifest")
+    + f"SELECT n.file_name, m.file_name AS manifest_name, CAST(levenshtein(n.file_name, m.file_name) AS INT) AS distance, m.order_id "
+    f"FROM (SELECT * FROM ({NEW_DOCUMENTS}) WHERE file_name NOT IN (SELECT file_name FROM cur_pdf_manifest WHERE file_name IS NOT NULL)) n "
+    "JOIN cur_pdf_manifest m ON abs(length(n.file_name) - length(m.file_name)) <= 2 AND levenshtein(n.file_name, m.file_name) <= 2"
+)
+
+ARCHIVE_FAILURE_INCIDENTS = (
+    "WITH f AS (SELECT *, coalesce(processed_at - lag(processed_at) OVER (ORDER BY processed_at) >= INTERVAL 60 MINUTE, true) AS new "
+    "FROM pdf_index WHERE status = 'FAILED'), "
+    "g AS (SELECT *, sum(CAST(new AS INT)) OVER (ORDER BY processed_at ROWS UNBOUNDED PRECEDING) AS incident FROM f) "
+    "SELECT min(processed_at) AS started_at, max(processed_at) AS ended_at, count(DISTINCT file_name) AS files, "
+    "count(DISTINCT file_name) FILTER (file_name NOT IN (SELECT file_name FROM pdf_index WHERE status = 'VALID')) AS open_files "
+    "FROM g GROUP BY incident"
+)
+
 BY_QUERY = {
     "merge_customers": MERGE_CUSTOMERS,
     "merge_orders": MERGE_ORDERS,
@@ -657,6 +682,9 @@ BY_QUERY = {
     "preflight_check": PREFLIGHT_CHECK,
     "orphan_report": ORPHAN_REPORT,
     "quarantine_backlog": QUARANTINE_BACKLOG,
+    "payments_at_order_version": PAYMENTS_AT_ORDER_VERSION,
+    "near_manifest_names": NEAR_MANIFEST_NAMES,
+    "archive_failure_incidents": ARCHIVE_FAILURE_INCIDENTS,
     "reconcile_orphans": RECONCILE_ORPHANS,
     "stream_orphan_promotion": RECONCILE_ORPHANS,
     "weekly_dq_summary": WEEKLY_DQ_SUMMARY,
