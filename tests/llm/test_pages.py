@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from vellum.llm import extraction, warc
+from vellum.llm.labelled_pages import labelled_pages
 
 LONG = "<p>" + "same text " * 20 + "</p>"
 
@@ -87,3 +88,18 @@ def test_sum_product_equals_enumeration():
         marginal += weight * np.array(states)
     belief, _ = extraction.sum_product(extraction.join_trees([tree]), weights, edge)
     assert np.allclose(belief[:, 1], marginal / total)
+
+
+def test_ordinary_variations_lose_no_article_text():
+    """Made-up pages whose articles look different from the marked ones."""
+    menu, foot = "<nav><a href=/>Home</a> <a href=/n>News</a></nav>", '<aside class="related"><ul><li><a href=/q>Other story</a></li></ul></aside><footer>Copyright</footer>'
+    pages = {
+        "<article><p>One sentence.</p></article>": "One sentence.",
+        "<article><h1>Title</h1><p data-x=it's>It's the first.</p><p title=a'b>Don't lose me.</p></article>": "Title\nIt's the first.\nDon't lose me.",
+        '<article><h1>Title</h1><p>Two photos.</p><div class="side-by-side"><p>Left and right are alike.</p></div></article>': "Title\nTwo photos.\nLeft and right are alike.",
+        "<article><h1>Title</h1><p>A long story.</p><h2>Sources</h2><ul><li><a href=x>First book</a></li><li><a href=y>Second book</a></li></ul></article>":
+            "Title\nA long story.\nSources\nFirst book\nSecond book",
+    }
+    model = extraction.train_extractor(labelled_pages())
+    assert model.texts(list(pages)) == list(pages.values())
+    assert model.texts([menu + page + foot for page in pages]) == list(pages.values())

@@ -43,11 +43,13 @@ _HINT = {word: kind for kind, listed in HINTS.items() for word in listed.split()
 FEATURES = ["any", *BLOCKS, *HINTS, "text", "length", "links", "only_links", "sentence"]
 _AT = {name: i for i, name in enumerate(FEATURES)}
 
+#: What stands in a tag behind its name. Only a quotation mark right after `=` begins a quoted value;
+#: any other one is an ordinary character.
+_INSIDE = r"""(?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?)*+"""
 #: Comments and elements without readable text are skipped whole, but a self-closed svg ends at once.
 _TOKENS = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?!svg[\s/](?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>)"""
-    r"(script|style|title|textarea|template|noscript|iframe|svg)(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-z][a-z0-9:-]*+)([^>]*+)>|<[!?/][^>]*+>""",
+    rf"""<!--.*?(?:-->|\Z)|<(?!svg[\s/]{_INSIDE}(?<=/)>)(script|style|title|textarea|template|noscript|iframe|svg)(?=[\s/>]){_INSIDE}>"""
+    rf""".*?(?:</\1\s*+>|\Z)|<(/?)([a-z][a-z0-9:-]*+)({_INSIDE})>|<[!?/][^>]*+>""",
     re.S | re.I,
 )
 _ATTRIBUTES = re.compile(r"""([^\s=>"'/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++))?+""")
@@ -66,9 +68,15 @@ class Tree:
     labels: list[int] = field(default_factory=list)
 
 
+#: Words that say nothing as a part of a longer class name, such as `side-by-side`.
+_ALONE = {"side"}
+
+
 @lru_cache(maxsize=50_000)
 def element_features(tag: str, names: str) -> tuple:
-    hints = {_HINT[word] for word in re.split(r"[^a-z]+", names.lower()) if word in _HINT}
+    whole = names.lower().split()
+    parts = {part for name in whole for part in re.split(r"[^a-z]+", name)} - _ALONE
+    hints = {_HINT[word] for word in parts.union(whole) if word in _HINT}
     return tuple((_AT[name], 1.0) for name in ("any", tag, *sorted(hints)))
 
 
@@ -114,7 +122,7 @@ def parse(page: str) -> Tree:
             parts.append(part)
             linked += len(part) if in_link else 0
         end = token.end()
-        tag, closing, attributes = (token[3], token[2], token[4]) if token[3] else (token[6], token[5], token[7])
+        closing, tag, attributes = token[2], token[3], token[4]
         if not tag:
             continue
         tag = tag.lower()

@@ -57,6 +57,8 @@ _BODIES = (
     "<p><b>{4}<br></p>%s",
     "<p>{3}",
     "<div>{1}</div>%s<div>{2}</div><pre>{4}</pre>",
+    "<p>{1}</p><p>{2}</p>%s<h2>{3}</h2><ul><li><a href='/q'>{5}</a></li><li><a href='/r'>{3}</a></li></ul>",
+    "<p>{2}</p>%s<p><a href='/q'>{3}</a></p><ol><li><a href='/q'>{1}</a></li></ol>",
 )
 
 
@@ -70,4 +72,6 @@ def labelled_pages() -> list[str]:
         around = _AROUND[i % len(_AROUND)] + _AROUND[(i // 6 + 1) % len(_AROUND)] + _INSIDE[i // 5 % len(_INSIDE)]
         below = _BELOW[i % len(_BELOW)] + _BELOW[(i // 6 + 3) % len(_BELOW)]
         pages.append(f"<html><head><title>x</title></head><body>{around}{(before + body + after).format(*texts)}{below}</body></html>")
+    for before, after in _FRAMES:  # the article alone, without a headline
+        pages += [f"{before.split('<h')[0]}<p>{text}</p>{after}{below}" for text in (*_TEXT[2:5], "One line.") for below in ("", _BELOW[3])]
     return pages
