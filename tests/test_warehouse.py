@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vellum.schemas import DQ_FAILURES
-from vellum.sources.warehouse import Warehouse
+from vellum.sources.warehouse import Warehouse, table_schema
 
 T = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -56,3 +56,16 @@ def test_an_uncommitted_version_is_ignored_and_never_reused(spark, scratch):
     wh.replace("dq_failures", failures(spark, "run-2", 2))
     assert wh.versions("dq_failures") == [1, 3]
     assert wh.read("dq_failures").count() == 2
+
+
+def test_logs_are_pruned_by_their_dates(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    days = [dt.datetime(2024, 1, n, 12, tzinfo=dt.timezone.utc) for n in (1, 2, 3)]
+    index = [(f"{n}.pdf", None, None, None, None, None, "VALID", "run", day) for n, day in enumerate(days)]
+    audit = [("run", "load", None, "SUCCESS", day, day, day.date()) for day in days]
+    wh.replace("pdf_index", spark.createDataFrame(index, table_schema("pdf_index")))
+    wh.replace("audit_log", spark.createDataFrame(audit, table_schema("audit_log")))
+    for table, column in (("pdf_index", "processed_date"), ("audit_log", "execution_date")):
+        recent = wh.read(table, with_partitions=True).filter(F.col(column) > F.lit(dt.date(2024, 1, 2)))
+        plan = recent._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(" + column in plan and len(recent.inputFiles()) == 3 and recent.count() == 1

@@ -51,9 +51,11 @@ def _layouts() -> dict[str, Layout]:
                 partition_by=("checked_date", "run_id"), derived={"checked_date": lambda: utc_date("checked_at")}
             ),
             "pdf_index": Layout(
-                partition_by=("run_id",), cluster_by=("order_id", "status")
+                partition_by=("processed_date", "run_id"),
+                cluster_by=("order_id", "status"),
+                derived={"processed_date": lambda: utc_date("processed_at")},
             ),
-            "audit_log": Layout(cluster_by=("dag_id", "run_id")),
+            "audit_log": Layout(partition_by=("execution_date",), cluster_by=("dag_id", "run_id")),
             "dq_summary_weekly": Layout(partition_by=("week_ending",)),
             "routing_plans": Layout(partition_by=("run_id",)),
             "applied_batches": Layout(partition_by=("entity",)),
