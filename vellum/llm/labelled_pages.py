@@ -72,6 +72,6 @@ def labelled_pages() -> list[str]:
         around = _AROUND[i % len(_AROUND)] + _AROUND[(i // 6 + 1) % len(_AROUND)] + _INSIDE[i // 5 % len(_INSIDE)]
         below = _BELOW[i % len(_BELOW)] + _BELOW[(i // 6 + 3) % len(_BELOW)]
         pages.append(f"<html><head><title>x</title></head><body>{around}{(before + body + after).format(*texts)}{below}</body></html>")
-    for before, after in _FRAMES:  # the article alone, without a headline
-        pages += [f"{before.split('<h')[0]}<p>{text}</p>{after}{below}" for text in (*_TEXT[2:5], "One line.") for below in ("", _BELOW[3])]
+    for before, after in _FRAMES[:-1]:  # the article alone, without a headline
+        pages += [f"{before.split('<h')[0]}<p>{text}</p>{after}{below}" for text in (*_TEXT[2:5], "One line.") for below in ("", _BELOW[0], _BELOW[3])]
     return pages
