@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vellum.operators.merge import curated_view
 from vellum.plans import jobs
-from vellum.schemas import ENTITIES
+from vellum.schemas import ENTITIES, raw_table_schema
 from vellum.sources.landing import read_landing_csv
 from vellum.sources.warehouse import Warehouse, table_schema
 
@@ -301,3 +301,39 @@ def test_invoices_leave_quarantine_once_their_order_arrived(spark, tmp_path):
     index = Warehouse(spark, wh.root).read("pdf_index").select("archive_path", "status").collect()
     assert sorted(map(tuple, index)) == [(destination, "VALID"), (destination, "VALID"), (f"quarantine/pdfs/{waiting}", "ORPHAN")]
     assert jobs.archive_reconciled_orphans(spark, wh.root, str(store), "late-2", AS_OF).count() == 0
+
+
+def test_old_orders_move_to_the_archive_once(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    lines = {  # made-up orders of two years, and records of no order
+        "orders": [("O1", None, "12/31/2023", None, "1", None), ("O2", None, "01/01/2024", None, "1", None), ("O3", None, None, None, "1", None)],
+        "order_items": [("I1", "O1", None, None, "1", "1"), ("I2", "O2", None, None, "1", "1"), ("I3", None, None, None, "1", "1")],
+        "payments": [("P1", "O1", "02/02/2024", None, "1", None), ("P9", "O9", "01/01/2020", None, "1", None)],
+        "returns": [("R1", "O1", None, None, None)],
+    }
+    whole = {}
+    for name, rows in lines.items():
+        raw = spark.createDataFrame([(*r, dt.date(2024, 3, 1)) for r in rows], raw_table_schema(ENTITIES[name]))
+        wh.replace(name, curated_view(ENTITIES[name], raw))
+        whole[name] = compare.rows_of_spark(wh.read(name))
+    moved = jobs.archive_old_orders(spark, f"{scratch}/wh", dt.date(2024, 1, 1))
+    want = [("order_items", "I1"), ("orders", "O1"), ("payments", "P1"), ("returns", "R1")]
+    assert sorted(map(tuple, moved.collect())) == [(e, r, "O1", dt.date(2023, 12, 1)) for e, r in want]
+    for name in lines:
+        archived, left = compare.rows_of_spark(wh.read(f"archive_{name}")), compare.rows_of_spark(wh.read(name))
+        assert sum(archived.values()) == 1 and archived + left == whole[name]
+    versions = wh.versions("archive_orders")
+    assert jobs.archive_old_orders(spark, f"{scratch}/wh", dt.date(2024, 1, 1)).isEmpty()
+    assert wh.versions("archive_orders") == versions
+
+
+def test_index_and_store_are_compared(spark, scratch):
+    at = lambda n: dt.datetime(2024, 1, n, tzinfo=UTC)
+    rows = [("a.pdf", "quarantine/pdfs/a.pdf", 1), ("a.pdf", "archive/pdfs/a.pdf", 2), ("b.pdf", "archive/pdfs/b.pdf", 1), ("c.pdf", None, 1), ("d.pdf", "else/d.pdf", 1)]
+    index = spark.createDataFrame([(f, None, p, None, None, None, "VALID", "r", at(n)) for f, p, n in rows], table_schema("pdf_index"))
+    Warehouse(spark, f"{scratch}/wh").replace("pdf_index", index)
+    for path in ("quarantine/pdfs/a.pdf", "archive/pdfs/a.pdf", "archive/pdfs/x/new.pdf"):
+        os.makedirs(os.path.dirname(f"{scratch}/store/{path}"), exist_ok=True)
+        open(f"{scratch}/store/{path}", "w").close()
+    found = {tuple(r) for r in jobs.verify_archive(spark, f"{scratch}/wh", f"{scratch}/store").collect()}
+    assert found == {("archive/pdfs/b.pdf", "MISSING"), ("quarantine/pdfs/a.pdf", "LEFTOVER"), ("archive/pdfs/x/new.pdf", "UNINDEXED")}

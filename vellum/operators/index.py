@@ -163,3 +163,24 @@ def repeated_attempts(index: DataFrame) -> DataFrame:
         .agg(F.sum("rows").alias("copies"), F.count(F.lit(1)).alias("distinct_versions"))
         .filter(F.col("copies") >= 2)
     )
+
+
+STORED_UNDER = ("archive/pdfs/", "quarantine/pdfs/")
+
+
+def misplaced_files(index: DataFrame, files: DataFrame) -> DataFrame:
+    """Where the document index and the stored files disagree: ``path`` and ``state``.
+
+    MISSING: the current path of a document has no file.  LEFTOVER: a file lies at a path that the
+    index names, but no longer as the current one.  UNINDEXED: the index does not name the path.
+    A document's current path is that of its latest attempt that was stored.
+    """
+    stored = index.filter(F.col("archive_path").startswith(STORED_UNDER[0]) | F.col("archive_path").startswith(STORED_UNDER[1]))
+    latest = stored.groupBy("file_name").agg(F.max(F.struct("processed_at", "run_id", "archive_path"))["archive_path"].alias("path"))
+    named = stored.select(F.col("archive_path").alias("path"), F.lit(False).alias("current")).unionByName(latest.select("path", F.lit(True).alias("current")))
+    named = named.groupBy("path").agg(F.max("current").alias("current"))
+    both = named.join(files.select("path").distinct().withColumn("found", F.lit(True)), "path", "full_outer")
+    state = (
+        F.when(F.col("current").isNull(), "UNINDEXED").when(F.col("found").isNull() & F.col("current"), "MISSING").when(F.col("found") & ~F.col("current"), "LEFTOVER")
+    )
+    return both.select("path", state.alias("state")).filter(F.col("state").isNotNull())

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vellum.functions import month_start
 from vellum.operators import documents as docs
 from vellum.operators import housekeeping as hk
 from vellum.operators import index as idx
@@ -24,6 +25,7 @@ from vellum.operators import quality, runs
 from vellum.operators.landing import line_counts, line_fingerprints
 from vellum.operators.merge import apply_changed_days, changed_records
 from vellum.schemas import ENTITIES, STEP_OUTCOMES
+from vellum.session import materialize
 from vellum.sources.files import fetch_documents, list_objects, move_files
 from vellum.sources.landing import read_landing_csv
 from vellum.sources.warehouse import APPLIED_BATCHES, Warehouse
@@ -198,6 +200,42 @@ def reload_extracts(
     return changed_records(before, touched)
 
 
+ORDER_TABLES = ("orders", "order_items", "payments", "returns")
+
+
+def archive_old_orders(spark: SparkSession, warehouse_root: str, before: date) -> DataFrame:
+    """Move orders dated before a day, with all that belongs to them, into long-term tables.
+
+    The rows are written to ``archive_<table>`` unchanged and looked up there before anything is
+    removed.  A run that stopped in between can be repeated: a record that the archive already
+    holds is replaced, not doubled.  Orders without a date stay, as do records of no curated order.
+    If a corrected extract brings an archived record back, the next run moves it again.
+
+    Returns the moved records: ``entity, record_id, order_id, order_month``.
+    """
+    wh = Warehouse(spark, warehouse_root)
+    curated = {name: wh.read(name) for name in ORDER_TABLES}
+    old = materialize(
+        curated["orders"].filter(F.col("order_date") < F.lit(before)).select("order_id", month_start("order_date").alias("order_month")), "old-orders"
+    )
+    moved, records = {}, []
+    for name, df in curated.items():
+        moved[name] = df.join(old.select("order_id"), "order_id", "left_semi").select(*df.columns)
+        keys = df.select(F.col(ENTITIES[name].key).alias("record_id"), "order_id") if name != "orders" else df.select(F.col("order_id").alias("record_id"), "order_id")
+        records.append(keys.join(old, "order_id").select(F.lit(name).alias("entity"), "record_id", "order_id", "order_month"))
+    records = materialize(reduce(DataFrame.unionByName, records), "moved-records")
+    if old.isEmpty():
+        return records
+    for name, rows in moved.items():
+        wh.replace_rows(f"archive_{name}", rows, [ENTITIES[name].key])
+    lost = [name for name, rows in moved.items() if not rows.exceptAll(wh.read(f"archive_{name}")).isEmpty()]
+    if lost:
+        raise RunFailed(f"the archive lacks rows of {', '.join(lost)}; nothing was removed")
+    for name in reversed(ORDER_TABLES):  # orders last: they tell which records belong to them
+        wh.replace(name, curated[name].join(old.select("order_id"), "order_id", "left_anti").select(*curated[name].columns))
+    return records
+
+
 # -- document archival -----------------------------------------------------------------
 
 
@@ -328,6 +366,12 @@ def archive_reconciled_orphans(
     return _with_audit(wh, log, body)
 
 
+def verify_archive(spark: SparkSession, warehouse_root: str, store_root: str) -> DataFrame:
+    """Lost files, leftover copies and files nobody indexed, in archive and quarantine."""
+    files = reduce(DataFrame.unionByName, [list_objects(spark, store_root, prefix) for prefix in idx.STORED_UNDER])
+    return idx.misplaced_files(Warehouse(spark, warehouse_root).read_or_empty("pdf_index"), files)
+
+
 # -- weekly housekeeping ---------------------------------------------------------------
 
 

@@ -44,6 +44,7 @@ def _layouts() -> dict[str, Layout]:
         )
         for e in schemas.ENTITIES.values()
     }
+    out.update({f"archive_{e.name}": Layout(cluster_by=e.cluster_by) for e in schemas.ENTITIES.values()})
     out.update({f"raw_{e.name}": Layout(partition_by=(schemas.INGEST_DATE,)) for e in schemas.ENTITIES.values()})
     out.update(
         {
@@ -103,8 +104,8 @@ def table_schema(name: str) -> StructType | None:
         return schemas.OPS_TABLES[name]
     if name.startswith("raw_") and name[4:] in schemas.ENTITIES:
         return schemas.raw_table_schema(schemas.ENTITIES[name[4:]])
-    if name in schemas.ENTITIES:
-        return StructType.fromDDL(schemas.ENTITIES[name].curated_ddl)
+    if name.removeprefix("archive_") in schemas.ENTITIES:
+        return StructType.fromDDL(schemas.ENTITIES[name.removeprefix("archive_")].curated_ddl)
     return None
 
 
