@@ -12,7 +12,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -223,8 +222,3 @@ OPS_TABLES: dict[str, StructType] = {
     "pdf_index": PDF_INDEX,
     "dq_summary_weekly": DQ_SUMMARY_WEEKLY,
 }
-
-
-def conform(df, schema: StructType):
-    """Select and cast ``df``'s columns to ``schema``, in its order."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
