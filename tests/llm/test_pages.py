@@ -31,6 +31,19 @@ def test_archives_round_trip(spark, scratch):
     assert warc.write_archives(pages.limit(0), scratch) == []
 
 
+def test_one_of_several_equal_rows_is_the_response(spark, scratch):
+    rows = [(1, "u", LONG)] * 3 + [(1, None, LONG), (1, "v", LONG), (4, "u", LONG), (4, "u", LONG)] + [(2, "u", "short")] * 2 + [(None, "u", LONG)] * 2
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    for table, first in ((pages, None), (pages.where("url IS NOT NULL"), "u")):
+        written = warc.write_archives(table, f"{scratch}/{first}/written")
+        got = warc.read_archives(spark, warc.normalise_archives(spark, written, f"{scratch}/{first}/normal")).collect()
+        assert sorted(((r.page_id, r.url) for r in got), key=str) == sorted(((r.page_id, r.url) for r in table.collect()), key=str)
+        shared = [r for r in got if r.page_id is not None and r.payload_bytes >= 100]
+        assert [(r.page_id, r.url, r.payload) for r in shared if r.record_type == "response"] == [(1, first, LONG.encode())]
+        assert {r.refers_to for r in shared if r.record_type == "revisit"} == {1}
+        assert {r.record_type for r in got if r not in shared} == {"response"}
+
+
 @pytest.mark.parametrize("payload", [b"a pagE", b"a pag"])
 def test_damaged_payloads_are_not_reported_as_right(spark, scratch, payload):
     # The damage is made up for the test: the headers belong to the payload b"a page".

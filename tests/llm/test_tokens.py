@@ -103,6 +103,15 @@ def test_rows_without_a_key_come_first_in_token_files(spark, scratch):
     assert sum(f["n_docs"] for f in manifest) == len(got) and len(manifest) > 4
 
 
+def test_rows_that_share_a_key_have_one_order(spark, scratch):
+    docs = spark.createDataFrame([(i % 2, f"text {i}") for i in range(60)], "doc_id long, text string")
+    found = []
+    for parts in (1, 7):
+        manifest = token_files.write_token_files(docs.repartition(parts), f"{scratch}/{parts}", FILE)
+        found.append(sorted(map(tuple, token_files.read_token_files(spark, manifest).collect()), key=lambda r: r[1]))
+    assert found[0] == found[1] and [r[0] for r in found[0]] == [0] * 30 + [1] * 30
+
+
 def test_empty_tables(spark, scratch):
     none = rows(spark).limit(0)
     assert packing.pack(none, FILE).count() == 0

@@ -140,8 +140,9 @@ def write_token_files(
     A repeated task writes a new file; only the files named in the returned manifest count. Its
     entries, one per file in order of the keys, hold the file's path, `start` (ids in earlier
     files), `n_docs` and `n_ids`. A NULL or empty text gives only the end id. Rows with a
-    NULL key come first, by a hash of their texts, so that many of them fill several files. Other
-    columns are ignored. An empty table gives an empty manifest.
+    NULL key come first. Rows that share a key stand in the order of a hash of their texts, which
+    makes the result the same in every run and lets many of them fill several files. Other columns
+    are ignored. An empty table gives an empty manifest.
     """
     folder = arrow_uri(folder).rstrip("/")
     count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -169,8 +170,8 @@ def write_token_files(
             stream.close()
             yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "n_docs": [documents], "n_ids": [writer.count]})
 
-    order = [F.col(key), F.when(F.col(key).isNull(), F.xxhash64(text))]
-    ordered = docs.select(key, text).repartitionByRange(count, *order).sortWithinPartitions(*order)
+    order = [F.col(key), F.xxhash64(text)]
+    ordered = docs.select(key, text).repartitionByRange(count, *order).sortWithinPartitions(*order, text)
     files = ordered.mapInArrow(run, "part long, path string, n_docs long, n_ids long").collect()
     manifest, start = [], 0
     for file in sorted(files, key=lambda row: row["part"]):

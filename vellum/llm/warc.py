@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,22 +92,48 @@ def _system(path: str):
     return fs.FileSystem.from_uri(path)
 
 
+def _shared() -> Column:
+    return (F.col("size") >= SHARED_FROM) & F.col("page").isNotNull()
+
+
+def _responses(rows: DataFrame) -> DataFrame:
+    """Rows that are stored with their payload. A task sends one copy of each shared payload."""
+    first = rows.where(_shared()).groupBy("digest", "size").agg(F.min(F.struct("page", "url", "payload")).alias("first")).select("first.*", "size", "digest")
+    return first.unionByName(rows.where(~_shared())).withColumn("refers_to", F.lit(None).cast("long"))
+
+
+def _revisits(rows: DataFrame) -> DataFrame:
+    """Every other row, without its payload.
+
+    Rows equal to a response cannot be told from it, so they are counted, and one less is returned.
+    """
+    light = rows.where(_shared()).select("page", "url", "size", "digest")
+    counted = light.groupBy("digest", "size", "page", "url").agg(F.count(F.lit(1)).alias("copies"))
+    first = counted.groupBy("digest", "size").agg(F.min(F.struct("page", "url", "copies")).alias("first"))
+    joined = light.join(first, ["digest", "size"])
+    others = joined.where((F.col("page") != F.col("first.page")) | ~F.col("url").eqNullSafe(F.col("first.url")))
+    again = first.where("first.copies > 1").select("digest", "size", "first.page", "first.url", "first", F.expr("first.copies - 1").alias("more"))
+    # Two steps keep each generated array short, however often a row is repeated.
+    again = again.withColumn("from", F.explode(F.expr("sequence(0L, more - 1, 10000L)")))
+    again = again.withColumn("one", F.explode(F.expr("sequence(from, least(from + 9999, more - 1))")))
+    found = others.unionByName(again.select(others.columns))
+    return found.select("page", "url", F.lit(b"").alias("payload"), "size", "digest", F.col("first.page").alias("refers_to"))
+
+
 def write_archives(pages: DataFrame, folder: str, *, key: str = "page_id", url: str = "url", html: str = "html", date: str = "1970-01-01T00:00:00Z") -> list[str]:
     """Write every page into archives of one gzip stream each, and return their paths.
 
     Of pages with equal payloads of at least 100 bytes, the one with the smallest key is a response
-    and the others are revisits of it. A NULL html is an empty payload. `folder` must be shared by
-    all executors. A repeated task writes a new file; only the returned paths count.
+    and the others are revisits of it. If that page stands in several rows, one of them (with the
+    smallest url) is the response and the others revisit it. A page with a NULL key is always a
+    response. A NULL html is an empty payload. `folder` must be shared by all executors. A repeated
+    task writes a new file; only the returned paths count.
     """
     folder = arrow_uri(folder).rstrip("/")
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(key).cast("long").alias("page"), F.col(url).alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"size": F.octet_length("payload").cast("long"), "digest": F.sha2("payload", 256)})
-    first = rows.where(F.col("size") >= SHARED_FROM).groupBy("digest").agg(F.min("page").alias("first"))
-    rows = rows.join(first.hint("shuffle_hash"), "digest", "left").select(
-        "page", "url", F.when(F.col("first") < F.col("page"), F.lit(b"")).otherwise(F.col("payload")).alias("payload"), "size", "digest",
-        F.when(F.col("first") < F.col("page"), F.col("first")).alias("refers_to"),
-    )
+    rows = _responses(rows).unionByName(_revisits(rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = None
