@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from vellum.llm import contamination, near, suffixes
@@ -52,6 +54,28 @@ def test_repeated_spans_equal_brute_force(spark, length, crowded):
         assert [(s.start, s.end) for s in got[i]] == list(zip(starts, ends)), i
 
 
+@pytest.mark.parametrize(("letters", "length"), [(1, 64), (2, 41), (20, 200)])
+def test_suffixes_stand_in_the_order_of_their_texts(letters, length):
+    data = np.random.default_rng(letters).integers(255 - letters, 255, 1500).astype(np.uint8)
+    data[900:] = data[:600]
+    at = np.random.default_rng(1).permutation(len(data) - length + 1)
+    order, same = suffixes.sorted_suffixes(data, at, length)
+    texts = [data[i : i + length].tobytes() for i in at]
+    found = [texts[i] for i in order]
+    assert found == sorted(texts)
+    assert same.tolist() == [False] + [a == b for a, b in zip(found, found[1:])]
+
+
+def test_equal_fingerprints_of_different_passages_remove_nothing(monkeypatch):
+    # Every fingerprint is made equal for the test, as if all of them collided.
+    monkeypatch.setattr(suffixes, "span_hashes", lambda data, starts, ends: np.zeros(len(starts), np.uint64))
+    data = np.frombuffer(words(random.Random(2), 400).encode(), np.uint8)
+    context = np.array([(1, 0, 50, 1), (2, 0, 50, 1)], suffixes.CONTEXT)
+    payload = (2).to_bytes(4, "little") + context.tobytes() + data[:498].tobytes()
+    rows = pa.RecordBatch.from_pydict({"bucket": [0], "kind": [suffixes.CONTEXTS], "payload": [payload]})
+    assert [len(b) for b in suffixes._sort_passages(200)(iter([rows]))] == [0]
+
+
 def test_cut_texts_keep_rows_columns_and_letters(spark):
     texts = passages()
     docs = spark.createDataFrame([(None if i == 9 else i % 50, t, i) for i, t in enumerate(texts)], "doc_id long, text string, row int")

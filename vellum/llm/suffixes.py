@@ -7,22 +7,27 @@ Only suffixes that can have an equal partner are worth sorting, and they are fou
 1. Each passage is represented by its anchor, the 40-byte window with the smallest fingerprint.
    Equal passages have equal anchors at the same distance. Neighbouring passages mostly share
    an anchor and form a run, so a text has about one run for 80 bytes.
-2. The suffixes at the anchors are range-partitioned by their leading bytes, with splitters
-   sampled from the texts, and every bucket sorts its own by multikey quicksort. Runs whose
-   whole surroundings occur twice are repeated; an anchor that occurs once settles its run as
-   unique. What remains are runs at the edges of repeated text.
-3. For those, every single passage's suffix is sorted the same way and compared with its
-   neighbours.
-
-Splitters compare a suffix's leading bytes and then its fingerprint. Equal suffixes therefore
-never lie on two sides of a bucket boundary, and no comparison across it can be missed. A task
-sends at most two copies of an equal suffix and settles the others itself, so text that fills a
-large part of the corpus burdens no bucket. Fingerprints have 64 bits beside the leading bytes.
+2. The suffixes at the anchors are range-partitioned by their text, with splitters sampled from
+   the texts, and every bucket sorts its own by multikey quicksort. Runs whose whole surroundings
+   occur twice are repeated; an anchor that occurs once settles its run as unique. What remains
+   are runs at the edges of repeated text.
+3. For those, the bucket of their anchor gets the text around it, sorts the suffixes at every
+   passage start, and compares neighbours byte by byte.
+
+Splitters compare an anchor's whole text. Equal anchors, and with them equal passages, therefore
+never lie on two sides of a bucket boundary, and neighbours across one always differ. A task sends
+at most two copies of equal surroundings and settles the others itself, so text that fills a large
+part of the corpus burdens no bucket.
+
+Surroundings count as equal in step 2 if their anchors agree in all 40 bytes and two independent
+64-bit fingerprints agree as well. Passages of an anchor with very many different surroundings are
+spread over all buckets; these are compared by their first and last eight bytes and a fingerprint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +44,9 @@ SLICE = 1 << 19
 #: An anchor with more different surroundings than this has its passages spread over all buckets.
 CROWDED = 5_000
 
-RUN = np.dtype([("lead", "<u4"), ("anchor", "<u8"), ("around", "<u8"), ("row", "<i8"), ("start", "<u4"), ("count", "<u2")])
-PASSAGE = np.dtype([("lead", "<u4"), ("print", "<u8"), ("row", "<i8"), ("start", "<u4"), ("open", "u1")])
+#: The anchor's text as numbers that sort like it, and two fingerprints of the surroundings.
+RUN = np.dtype([("text", "<u8", ANCHOR // 8), ("around", "<u8", 2), ("row", "<i8"), ("start", "<u4"), ("count", "<u2")])
+PASSAGE = np.dtype([("print", "<u8", 3), ("row", "<i8"), ("start", "<u4"), ("open", "u1")])
 CONTEXT = np.dtype([("row", "<i8"), ("start", "<u4"), ("count", "<u2"), ("open", "u1")])
 SPAN = np.dtype([("row", "<i8"), ("start", "<u4"), ("end", "<u4")])
 
@@ -49,34 +55,53 @@ REPEATED, OPEN, SUPPLY = 1, 2, 4
 RUNS, CONTEXTS, PASSAGES, SPANS = range(4)
 
 
-def multikey_order(*words: np.ndarray) -> np.ndarray:
-    """The order that sorts by the first word, then the second and so on.
+def multikey_order(size: int, depth: int, word: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sort `size` strings of `depth` words by multikey quicksort.
 
-    Like multikey quicksort, it looks at one word at a time: only rows that are equal so far
-    are sorted by the next word.
+    `word(k, rows)` gives word k of some strings. One word is looked at at a time, and only for
+    strings that are equal so far. Returns the order and, for each place in it, how many leading
+    words the string shares with the one before (`depth` if they are equal).
     """
-    order = np.argsort(words[0])
-    tied = words[0][order]
-    group = np.cumsum(np.r_[False, tied[1:] != tied[:-1]][: len(order)])
-    for word in words[1:]:
-        again = np.r_[False, group[1:] == group[:-1]][: len(order)]
-        again[:-1] |= again[1:]
-        places = np.flatnonzero(again)
-        if not len(places):
+    first = word(0, np.arange(size))
+    order = np.argsort(first)
+    first = first[order]
+    shared = np.where(np.r_[True, first[1:] != first[:-1]][:size], 0, depth)
+    for k in range(1, depth):
+        equal = shared == depth
+        tied = np.flatnonzero(equal | np.r_[equal[1:], False][:size])
+        if not len(tied):
             break
-        inner = np.lexsort((word[order[places]], group[places]))
-        order[places] = order[places[inner]]
-        value = word[order]
-        group = np.cumsum(np.r_[False, (group[1:] != group[:-1]) | (value[1:] != value[:-1])][: len(order)])
-    return order
+        value, group = word(k, order[tied]), np.cumsum(~equal[tied])
+        falls = (group[1:] == group[:-1]) & (value[1:] < value[:-1])
+        if falls.any():
+            unsorted = np.zeros(group[-1] + 1, bool)
+            unsorted[group[1:][falls]] = True
+            some = np.flatnonzero(unsorted[group])
+            inner = some[np.lexsort((value[some], group[some]))]
+            order[tied[some]], value[some] = order[tied[inner]], value[inner]
+        differs = np.flatnonzero((group[1:] == group[:-1]) & (value[1:] != value[:-1])) + 1
+        shared[tied[differs]] = k
+    return order, shared
+
+
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """At each position, the next eight bytes as a number that sorts like the text."""
+    return np.ndarray((max(0, len(data) - 7),), ">u8", data, 0, (1,))
+
+
+def sorted_runs(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    texts = ANCHOR // 8
+    return multikey_order(
+        len(records), texts + 2, lambda k, at: records["text"][at, k] if k < texts else records["around"][at, k - texts]
+    )
 
 
-def first_bytes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The four bytes at each position as a number that sorts like the text."""
-    lead = np.zeros(len(at), np.uint32)
-    for k in range(4):
-        lead = lead << np.uint32(8) | np.where(at + k < len(data), data[np.minimum(at + k, len(data) - 1)], 0).astype(np.uint32)
-    return lead
+def sorted_suffixes(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes at the given positions by their first `length` bytes, and whether
+    each equals the one before in all of them."""
+    text, steps = eight_bytes(data), [*range(0, length - 8, 8), length - 8]
+    order, shared = multikey_order(len(at), len(steps), lambda k, some: text[at[some] + steps[k]].astype(np.uint64))
+    return order, shared == len(steps)
 
 
 def runs(texts: Texts, length: int, rows: np.ndarray) -> np.ndarray:
@@ -114,17 +139,27 @@ def runs(texts: Texts, length: int, rows: np.ndarray) -> np.ndarray:
         at = anchor[first]
         record = np.empty(len(first), RUN)
         around = (last - first).astype(np.uint64) << np.uint64(32) | (at - first).astype(np.uint64)
+        other = np.zeros(len(first), np.uint64)
         for k in range(0, length + reach, 32):
             around = mix(around + wide[np.minimum(first + k, last + length - 1 - 32)])
+        for k in range(0, length + reach, 8):
+            other = other * np.uint64(0x9FB21C651E98DF25) + eight[np.minimum(first + k, last + length - 1 - 8)]
         owner = np.searchsorted(offsets, first + begin, side="right") - 1
-        record["lead"], record["anchor"], record["around"] = first_bytes(piece, at), anchors[at], around
+        record["text"] = eight_bytes(piece)[at[:, None] + np.arange(0, ANCHOR, 8)]
+        record["around"] = np.stack([around, other], axis=1)
         record["row"], record["start"], record["count"] = rows[owner], first + begin - offsets[owner], last - first
         found.append(record)
     return np.concatenate([np.zeros(0, RUN), *found])
 
 
-def bucket_key(lead: np.ndarray, fingerprint: np.ndarray) -> np.ndarray:
-    return lead.astype(np.uint64) << np.uint64(32) | fingerprint >> np.uint64(32)
+def _anchor_texts(words: np.ndarray) -> np.ndarray:
+    return words.astype(">u8", order="C").view(f"S{ANCHOR}").ravel()
+
+
+def _buckets(words: np.ndarray, splitters: np.ndarray) -> np.ndarray:
+    """The bucket of each of some sorted anchors: how many splitters are not above it."""
+    cuts = np.searchsorted(_anchor_texts(words), splitters)
+    return np.searchsorted(cuts, np.arange(len(words)), side="right")
 
 
 def _sent(kind: int, buckets: np.ndarray, records: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
@@ -141,15 +176,10 @@ def _batch(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), pa.array(kind, pa.int32()), pa.array(payload, pa.binary())], names=["bucket", "kind", "payload"])
 
 
-def _ranks(order: np.ndarray, *words: np.ndarray) -> np.ndarray:
-    """In sorted order: how many equal rows stand before each row."""
-    new = np.zeros(len(order), bool)
-    new[:1] = True
-    for word in words:
-        value = word[order]
-        new[1:] |= value[1:] != value[:-1]
-    places = np.arange(len(order))
-    return places - np.maximum.accumulate(np.where(new, places, 0))
+def _settled(shared: np.ndarray, depth: int) -> np.ndarray:
+    """In sorted order: the third and later equal records of a task, repeated for certain."""
+    places = np.arange(len(shared))
+    return places - np.maximum.accumulate(np.where(shared < depth, places, 0)) >= 2
 
 
 def _spans(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -168,22 +198,15 @@ def _spans(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return merged
 
 
-def _settled(order: np.ndarray, ranks: np.ndarray, records: np.ndarray) -> np.ndarray:
-    """Mask of the third and later equal records of a task: they are repeated for certain."""
-    more = np.zeros(len(records), bool)
-    more[order] = ranks >= 2
-    return more
-
-
 def _send_runs(length: int, splitters: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(records: np.ndarray) -> Iterator[pa.RecordBatch]:
-            order = multikey_order(records["anchor"], records["around"])
-            more = _settled(order, _ranks(order, records["anchor"], records["around"]), records)
+            order, shared = sorted_runs(records)
+            records, more = records[order], _settled(shared, ANCHOR // 8 + 2)
             known = records[more]
             spans = _spans(known["row"], known["start"], known["start"] + known["count"] + np.uint32(length - 1))
             rest = records[~more]
-            rows = [*_sent(RUNS, np.searchsorted(splitters, bucket_key(rest["lead"], rest["anchor"])), rest)]
+            rows = [*_sent(RUNS, _buckets(rest["text"], splitters), rest)]
             rows += _sent(SPANS, spans["row"] % (len(splitters) + 1), spans)
             if rows:
                 yield _batch(rows)
@@ -203,12 +226,18 @@ def _send_runs(length: int, splitters: np.ndarray):
     return run
 
 
-def _received(batches: Iterator[pa.RecordBatch], kinds: dict[int, np.dtype]) -> dict[int, np.ndarray]:
-    parts: dict[int, list] = {kind: [] for kind in kinds}
+def _received(batches: Iterator[pa.RecordBatch]) -> dict[int, dict[int, list[bytes]]]:
+    """For each kind, the packed records of each bucket, so that one bucket is opened at a time."""
+    held: dict[int, dict[int, list[bytes]]] = defaultdict(lambda: defaultdict(list))
     for batch in batches:
-        for kind, payload in zip(batch.column(1).to_pylist(), batch.column(2)):
-            parts[kind].append(np.frombuffer(payload.as_buffer(), kinds[kind]))
-    return {kind: np.concatenate([np.zeros(0, kinds[kind]), *found]) for kind, found in parts.items()}
+        for bucket, kind, payload in zip(*(column.to_pylist() for column in batch.columns)):
+            held[kind][bucket].append(payload)
+    return held
+
+
+def _opened(buckets: dict[int, list[bytes]], kind: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
+    for bucket in [*buckets]:
+        yield bucket, np.frombuffer(b"".join(buckets.pop(bucket)), kind)
 
 
 def _marks(row: np.ndarray, start: np.ndarray, end: np.ndarray, flag: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
@@ -219,38 +248,32 @@ def _marks(row: np.ndarray, start: np.ndarray, end: np.ndarray, flag: np.ndarray
 MARKS = "row long, start long, end long, flag int, bucket int"
 
 
-def _sort_runs(length: int, splitters: np.ndarray, crowded: int):
+def _sort_runs(length: int, crowded: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = _received(batches, {RUNS: RUN, SPANS: SPAN})
-        spans, records = got[SPANS], got[RUNS]
-        if len(spans):
+        received = _received(batches)
+        for _, spans in _opened(received[SPANS], SPAN):
+            yield _marks(spans["row"], spans["start"], spans["end"], np.full(len(spans), REPEATED), np.zeros(len(spans)))
+        for bucket, records in _opened(received[RUNS], RUN):
+            order, shared = sorted_runs(records)
+            records = records[order]
+            new_anchor, new_around = shared < ANCHOR // 8, shared < ANCHOR // 8 + 2
+            anchor, around = np.cumsum(new_anchor) - 1, np.cumsum(new_around) - 1
+            variants = np.bincount(anchor[new_around])[anchor]
+            copies = np.bincount(around)[around]
+            flag = np.where(copies > 1, REPEATED, np.where(variants > 1, OPEN, 0))
+            flag |= np.where(new_around & (copies > 1) & (variants > 1), SUPPLY, 0)
+            whole, rest = flag == REPEATED, flag & (OPEN | SUPPLY) > 0
+            spans = _spans(records["row"][whole], records["start"][whole], records["start"][whole] + records["count"][whole] + np.uint32(length - 1))
             yield _marks(spans["row"], spans["start"], spans["end"], np.full(len(spans), REPEATED), np.zeros(len(spans)))
-        if not len(records):
-            return
-        records = records[multikey_order(records["lead"], records["anchor"], records["around"])]
-        new_anchor = np.r_[True, (records["anchor"][1:] != records["anchor"][:-1]) | (records["lead"][1:] != records["lead"][:-1])]
-        new_around = new_anchor | np.r_[True, records["around"][1:] != records["around"][:-1]]
-        anchor, around = np.cumsum(new_anchor) - 1, np.cumsum(new_around) - 1
-        variants = np.bincount(anchor[new_around])[anchor]
-        copies = np.bincount(around)[around]
-        flag = np.where(copies > 1, REPEATED, np.where(variants > 1, OPEN, 0))
-        flag |= np.where(new_around & (copies > 1) & (variants > 1), SUPPLY, 0)
-        bucket = np.searchsorted(splitters, bucket_key(records["lead"], records["anchor"]))
-        bucket = np.where(variants > crowded, -1, bucket)
-        keep = flag > 0
-        records, flag, bucket = records[keep], flag[keep], bucket[keep]
-        whole = flag == REPEATED
-        spans = _spans(records["row"][whole], records["start"][whole], records["start"][whole] + records["count"][whole] + np.uint32(length - 1))
-        yield _marks(spans["row"], spans["start"], spans["end"], np.full(len(spans), REPEATED), np.zeros(len(spans)))
-        rest = records[~whole]
-        yield _marks(rest["row"], rest["start"], rest["start"] + rest["count"] + np.uint32(length - 1), flag[~whole], bucket[~whole])
+            place = np.where(variants > crowded, -1, bucket)[rest]
+            records = records[rest]
+            yield _marks(records["row"], records["start"], records["start"] + records["count"] + np.uint32(length - 1), flag[rest], place)
 
     return run
 
 
-def _send_passages(length: int, splitters: np.ndarray):
+def _send_passages(length: int, count: int):
     """For texts with marks: the surroundings of undecided runs, and what is already known."""
-    count = len(splitters) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -284,74 +307,93 @@ def _send_passages(length: int, splitters: np.ndarray):
                     rows.append((int(places[p]), CONTEXTS, len(some).to_bytes(4, "little") + context[some].tobytes() + texts.data[spread].tobytes()))
                 if crowd.any():
                     passages = _passages(texts.data, begin[crowd], context[crowd], length)
-                    order = multikey_order(passages["lead"], passages["print"])
-                    more = _settled(order, _ranks(order, passages["lead"], passages["print"]), passages)
+                    order, shared = sorted_prints(passages)
+                    passages, more = passages[order], _settled(shared, 3)
                     extra = passages[more & (passages["open"] > 0)]
                     spans = _spans(extra["row"], extra["start"], extra["start"] + np.uint32(length))
                     rows += _sent(SPANS, spans["row"] % count, spans)
                     passages = passages[~more]
-                    rows += _sent(PASSAGES, np.searchsorted(splitters, bucket_key(passages["lead"], passages["print"])), passages)
+                    rows += _sent(PASSAGES, passages["print"][:, 2] % np.uint64(count), passages)
             if rows:
                 yield _batch(rows)
 
     return run
 
 
-def _passages(data: np.ndarray, begin: np.ndarray, context: np.ndarray, length: int) -> np.ndarray:
-    """Every passage of the given runs, whose texts stand at `begin` in the data."""
+def _starts(begin: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every passage of the given runs, whose texts stand at `begin`: its position in the data, its
+    run, and its place in that run."""
     count = context["count"].astype(np.int64)
+    run = np.repeat(np.arange(len(context), dtype=np.int32), count)
     step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    at = np.repeat(begin, count) + step
-    found = np.empty(len(at), PASSAGE)
-    found["lead"], found["print"] = first_bytes(data, at), span_hashes(data, at, at + length)
-    found["row"], found["open"] = np.repeat(context["row"], count), np.repeat(context["open"], count)
-    found["start"] = np.repeat(context["start"], count) + step
+    return begin[run] + step, run, step
+
+
+def _passages(data: np.ndarray, begin: np.ndarray, context: np.ndarray, length: int) -> np.ndarray:
+    at, run, step = _starts(begin, context)
+    found, text = np.empty(len(at), PASSAGE), eight_bytes(data)
+    found["print"] = np.stack([text[at], text[at + length - 8], span_hashes(data, at, at + length)], axis=1)
+    found["row"], found["open"], found["start"] = context["row"][run], context["open"][run], context["start"][run] + step
     return found
 
 
+def sorted_prints(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return multikey_order(len(passages), 3, lambda k, at: passages["print"][at, k])
+
+
+def _with_equal(same: np.ndarray) -> np.ndarray:
+    """In sorted order: whether a record equals the one before or the one after."""
+    return same | np.r_[same[1:], False][: len(same)]
+
+
 def _sort_passages(length: int):
+    def found(row: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+        return _places(_spans(row, start, start + np.uint32(length)))
+
+    def _places(spans: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(spans[name].astype(np.int64)) for name in ("row", "start", "end")], names=["row", "start", "end"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, spans = [np.zeros(0, PASSAGE)], []
-        for batch in batches:
-            for kind, payload in zip(batch.column(1).to_pylist(), batch.column(2)):
-                payload = payload.as_buffer()
-                if kind == SPANS:
-                    spans.append(np.frombuffer(payload, SPAN))
-                elif kind == PASSAGES:
-                    found.append(np.frombuffer(payload, PASSAGE))
-                else:
-                    many = int.from_bytes(payload[:4].to_pybytes(), "little")
-                    context = np.frombuffer(payload[4 : 4 + many * CONTEXT.itemsize], CONTEXT)
-                    data = np.frombuffer(payload[4 + many * CONTEXT.itemsize :], np.uint8)
-                    size = context["count"].astype(np.int64) + length - 1
-                    found.append(_passages(data, np.cumsum(size) - size, context, length))
-        passages = np.concatenate(found)
-        order = multikey_order(passages["lead"], passages["print"])
-        passages = passages[order]
-        same = (passages["print"][1:] == passages["print"][:-1]) & (passages["lead"][1:] == passages["lead"][:-1])
-        twice = (np.r_[False, same] | np.r_[same, False])[: len(passages)] & (passages["open"] > 0)
-        hit = passages[twice]
-        spans.append(_spans(hit["row"], hit["start"], hit["start"] + np.uint32(length)))
-        spans = np.concatenate(spans)
-        yield pa.RecordBatch.from_arrays([pa.array(spans[name].astype(np.int64)) for name in ("row", "start", "end")], names=["row", "start", "end"])
+        received = _received(batches)
+        for _, spans in _opened(received[SPANS], SPAN):
+            yield _places(spans)
+        for _, passages in _opened(received[PASSAGES], PASSAGE):
+            order, shared = sorted_prints(passages)
+            hit = passages[order[_with_equal(shared == 3) & (passages["open"][order] > 0)]]
+            yield found(hit["row"], hit["start"])
+        contexts = received[CONTEXTS]
+        for bucket in [*contexts]:
+            heads, texts = [], []
+            for payload in contexts.pop(bucket):
+                end = 4 + int.from_bytes(payload[:4], "little") * CONTEXT.itemsize
+                heads.append(payload[4:end])
+                texts.append(payload[end:])
+            context, data = np.frombuffer(b"".join(heads), CONTEXT), np.frombuffer(b"".join(texts), np.uint8)
+            size = context["count"].astype(np.int64) + length - 1
+            at, run_of, step = _starts(np.cumsum(size) - size, context)
+            order, same = sorted_suffixes(data, at, length)
+            hit = order[_with_equal(same)]
+            hit = hit[context["open"][run_of[hit]] > 0]
+            yield found(context["row"][run_of[hit]], (context["start"][run_of[hit]] + step[hit]).astype(np.uint32))
 
     return run
 
 
 def _sampled_splitters(texts: DataFrame, length: int, buckets: int, share: float) -> np.ndarray:
-    """Bucket bounds: quantiles of the suffixes in a sample of texts. They affect balance only."""
+    """Bucket bounds: quantiles of the anchors in a sample of texts. They affect balance only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = [np.zeros(0, np.uint64)]
+        keys = [np.zeros(0, f"S{ANCHOR}")]
         for batch in batches:
             for part in groups(batch.column(1)):
-                found = runs(part, length, np.zeros(len(batch), np.int64))
-                keys.append(bucket_key(found["lead"], found["anchor"])[:: 1 + len(found) // 500])
+                found = runs(part, length, np.zeros(len(batch), np.int64))["text"]
+                keys.append(_anchor_texts(found[:: 1 + len(found) // 500]))
         keys = np.sort(np.concatenate(keys))
-        yield pa.RecordBatch.from_pydict({"key": keys[:: 1 + len(keys) // 100].view(np.int64)})
+        yield pa.RecordBatch.from_pydict({"key": pa.array(keys[:: 1 + len(keys) // 100].tolist(), pa.binary())})
 
-    sample = texts.sample(share, seed=7).mapInArrow(releasing(run), "key long").toPandas()["key"].to_numpy(np.int64)
-    keys = np.sort(np.concatenate([sample.view(np.uint64), np.linspace(0, 2**64 - 2**12, 17).astype(np.uint64)]))
+    sample = [bytes(row.key) for row in texts.sample(share, seed=7).mapInArrow(releasing(run), "key binary").collect()]
+    # A small table may have no sample; the letters then part its texts.
+    keys = np.sort(np.array(sample + [bytes([letter]) for letter in b"abcdefghijklmnopqrstuvwxyz"], f"S{ANCHOR}"))
     return np.unique(keys[np.linspace(0, len(keys) - 1, buckets + 1).astype(int)[1:-1]])
 
 
@@ -380,14 +422,14 @@ def repeated_spans(
         texts.select("row", "text")
         .mapInArrow(releasing(_send_runs(length, splitters)), packed)
         .repartition(parts, "bucket")
-        .mapInArrow(releasing(_sort_runs(length, splitters, crowded)), MARKS)
+        .mapInArrow(releasing(_sort_runs(length, crowded)), MARKS)
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "end", "flag", "bucket")).alias("marks"))
     )
     spans = (
         texts.select("row", "text")
         .join(marks.hint("shuffle_hash"), "row")
-        .mapInArrow(releasing(_send_passages(length, splitters)), packed)
+        .mapInArrow(releasing(_send_passages(length, 4 * parts)), packed)
         .repartition(parts, "bucket")
         .mapInArrow(releasing(_sort_passages(length)), "row long, start long, end long")
         .groupBy("row")
