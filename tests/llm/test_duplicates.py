@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from vellum.llm import contamination, near, suffixes
 from vellum.llm.components import connected_components
@@ -72,7 +73,7 @@ def test_equal_fingerprints_of_different_passages_remove_nothing(monkeypatch):
     data = np.frombuffer(words(random.Random(2), 400).encode(), np.uint8)
     context = np.array([(1, 0, 50, 1), (2, 0, 50, 1)], suffixes.CONTEXT)
     payload = (2).to_bytes(4, "little") + context.tobytes() + data[:498].tobytes()
-    rows = pa.RecordBatch.from_pydict({"bucket": [0], "kind": [suffixes.CONTEXTS], "payload": [payload]})
+    rows = pa.RecordBatch.from_pydict({"bucket": [0], "kind": [suffixes.CONTEXTS], "payload": [zstandard.compress(payload)]})
     assert [len(b) for b in suffixes._sort_passages(200)(iter([rows]))] == [0]
 
 

@@ -31,6 +31,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -162,13 +163,24 @@ def _buckets(words: np.ndarray, splitters: np.ndarray) -> np.ndarray:
     return np.searchsorted(cuts, np.arange(len(words)), side="right")
 
 
+def _packed(records: np.ndarray) -> bytes:
+    """Records compressed byte column by byte column, as text and fingerprints pack apart."""
+    table = np.frombuffer(records.tobytes(), np.uint8).reshape(-1, records.itemsize)
+    return zstandard.compress(table.T.tobytes(), level=1)
+
+
+def _unpacked(payload: bytes, kind: np.dtype) -> np.ndarray:
+    table = np.frombuffer(zstandard.decompress(payload), np.uint8).reshape(kind.itemsize, -1)
+    return np.ascontiguousarray(table.T).view(kind).ravel()
+
+
 def _sent(kind: int, buckets: np.ndarray, records: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
     """The records of each bucket as one row: bucket, kind and packed bytes."""
     order = np.argsort(buckets, kind="stable")
     buckets, records = buckets[order], records[order]
     cuts = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1], True][: len(buckets) + 1]) if len(buckets) else []
     for a, b in zip(cuts[:-1], cuts[1:]):
-        yield int(buckets[a]), kind, records[a:b].tobytes()
+        yield int(buckets[a]), kind, _packed(records[a:b])
 
 
 def _batch(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
@@ -237,7 +249,7 @@ def _received(batches: Iterator[pa.RecordBatch]) -> dict[int, dict[int, list[byt
 
 def _opened(buckets: dict[int, list[bytes]], kind: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
     for bucket in [*buckets]:
-        yield bucket, np.frombuffer(b"".join(buckets.pop(bucket)), kind)
+        yield bucket, np.concatenate([_unpacked(payload, kind) for payload in buckets.pop(bucket)])
 
 
 def _marks(row: np.ndarray, start: np.ndarray, end: np.ndarray, flag: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
@@ -304,7 +316,8 @@ def _send_passages(length: int, count: int):
                 for p, q in zip(cuts[:-1], cuts[1:]):
                     some = order[p:q]
                     spread = np.repeat(begin[some] - np.cumsum(size[some]) + size[some], size[some]) + np.arange(size[some].sum())
-                    rows.append((int(places[p]), CONTEXTS, len(some).to_bytes(4, "little") + context[some].tobytes() + texts.data[spread].tobytes()))
+                    payload = len(some).to_bytes(4, "little") + context[some].tobytes() + texts.data[spread].tobytes()
+                    rows.append((int(places[p]), CONTEXTS, zstandard.compress(payload, level=1)))
                 if crowd.any():
                     passages = _passages(texts.data, begin[crowd], context[crowd], length)
                     order, shared = sorted_prints(passages)
@@ -364,7 +377,7 @@ def _sort_passages(length: int):
         contexts = received[CONTEXTS]
         for bucket in [*contexts]:
             heads, texts = [], []
-            for payload in contexts.pop(bucket):
+            for payload in map(zstandard.decompress, contexts.pop(bucket)):
                 end = 4 + int.from_bytes(payload[:4], "little") * CONTEXT.itemsize
                 heads.append(payload[4:end])
                 texts.append(payload[end:])
