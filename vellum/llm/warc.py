@@ -105,18 +105,17 @@ def _responses(rows: DataFrame) -> DataFrame:
 def _revisits(rows: DataFrame) -> DataFrame:
     """Every other row, without its payload.
 
-    Rows equal to a response cannot be told from it, so they are counted, and one less is returned.
+    Rows equal to a response cannot be told from it, so equal rows are counted, and the response is
+    taken off.
     """
     light = rows.where(_shared()).select("page", "url", "size", "digest")
     counted = light.groupBy("digest", "size", "page", "url").agg(F.count(F.lit(1)).alias("copies"))
     first = counted.groupBy("digest", "size").agg(F.min(F.struct("page", "url", "copies")).alias("first"))
-    joined = light.join(first, ["digest", "size"])
-    others = joined.where((F.col("page") != F.col("first.page")) | ~F.col("url").eqNullSafe(F.col("first.url")))
-    again = first.where("first.copies > 1").select("digest", "size", "first.page", "first.url", "first", F.expr("first.copies - 1").alias("more"))
+    is_first = (F.col("page") == F.col("first.page")) & F.col("url").eqNullSafe(F.col("first.url"))
+    found = counted.join(first, ["digest", "size"]).withColumn("copies", F.col("copies") - is_first.cast("long")).where("copies > 0")
     # Two steps keep each generated array short, however often a row is repeated.
-    again = again.withColumn("from", F.explode(F.expr("sequence(0L, more - 1, 10000L)")))
-    again = again.withColumn("one", F.explode(F.expr("sequence(from, least(from + 9999, more - 1))")))
-    found = others.unionByName(again.select(others.columns))
+    found = found.withColumn("from", F.explode(F.expr("sequence(1L, copies, 10000L)")))
+    found = found.withColumn("one", F.explode(F.expr("sequence(from, least(from + 9999, copies))")))
     return found.select("page", "url", F.lit(b"").alias("payload"), "size", "digest", F.col("first.page").alias("refers_to"))
 
 
