@@ -44,6 +44,19 @@ def test_appends_replace_their_run_and_are_seen_by_readers(spark, scratch):
     assert counts == {"run-1": 1, "run-2": 2, "run-3": 4}
 
 
+def test_runs_of_one_day_share_its_folder(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    days = [T + dt.timedelta(days=n % 2) for n in range(40)]
+    index = [(f"{n}.pdf", None, None, None, None, None, "VALID", f"run-{n}" if n else None, day) for n, day in enumerate(days)]
+    wh.replace("pdf_index", spark.createDataFrame(index, table_schema("pdf_index")).coalesce(1))
+    assert len(wh.read("pdf_index").inputFiles()) == 2
+    again = [(name, *rest[:-3], "FAILED", *rest[-2:]) for name, *rest in index[:3]]
+    again.append(("2.pdf", None, None, None, None, None, "FAILED", "run-2", T + dt.timedelta(days=5)))  # another day: an addition
+    wh.append("pdf_index", spark.createDataFrame(again, table_schema("pdf_index")))
+    expected = [(r[0], r[6], r[7]) for r in again + index[3:]]
+    assert sorted(map(str, expected)) == sorted(str((r["file_name"], r["status"], r["run_id"])) for r in wh.read("pdf_index").collect())
+
+
 def test_an_uncommitted_version_is_ignored_and_never_reused(spark, scratch):
     import os
 

@@ -6,9 +6,10 @@ half-way leaves the previous state readable and a rerun simply writes again.
 
 * :meth:`Warehouse.replace` writes a whole new version.  Mutations (upsert, reconcile,
   purge) read version *n* and write *n + 1*, never overwriting a path the same plan reads.
-* :meth:`Warehouse.append` adds rows to the current version with dynamic partition
-  overwrite on the table's replace keys (for example ``run_id``): appending a run's rows
-  again replaces that run's partitions instead of duplicating them.
+* :meth:`Warehouse.append` adds rows and replaces those stored under the same keys, so
+  appending a run's rows again does not duplicate them.  Tables with a folder for each key
+  get them in place, by dynamic partition overwrite.  Logs hold many small runs, which share
+  the folder of their day; they get a new version.
 
 File-system calls go through Hadoop's ``FileSystem`` so the same code works on local
 disks, HDFS and object stores.
@@ -25,14 +26,20 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StringType, Struc
 
 from vellum import schemas
 from vellum.functions import utc_date
+from vellum.session import materialize
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is laid out: partition folders, derived partition columns, clustering."""
+    """How a table is laid out: partition folders, derived partition columns, clustering.
+
+    ``replace_by`` names the keys by which appended rows replace stored ones, where these are
+    finer than the folders.
+    """
 
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    replace_by: tuple[str, ...] = ()
     derived: dict[str, Callable[[], Column]] = field(default_factory=dict)
 
 
@@ -49,10 +56,13 @@ def _layouts() -> dict[str, Layout]:
     out.update(
         {
             "dq_failures": Layout(
-                partition_by=("checked_date", "run_id"), derived={"checked_date": lambda: utc_date("checked_at")}
+                partition_by=("checked_date",),
+                replace_by=("checked_date", "run_id"),
+                derived={"checked_date": lambda: utc_date("checked_at")},
             ),
             "pdf_index": Layout(
-                partition_by=("processed_date", "run_id"),
+                partition_by=("processed_date",),
+                replace_by=("processed_date", "run_id"),
                 cluster_by=("order_id", "status"),
                 derived={"processed_date": lambda: utc_date("processed_at")},
             ),
@@ -230,13 +240,18 @@ class Warehouse:
         return target
 
     def append(self, table: str, df: DataFrame) -> str:
-        """Add rows, replacing any rows already stored under the same partition values."""
+        """Add rows, replacing any rows already stored under the same partition values or replace keys."""
         layout = LAYOUTS.get(table, Layout())
         if not layout.partition_by:
             raise ValueError(f"{table} has no partition keys to append by; use replace_rows")
         versions = self.versions(table)
         if not versions:
             return self.replace(table, df)
+        if layout.replace_by:
+            rows, stored = materialize(df, table), self.read(table)
+            keys = F.struct(*[layout.derived[k]() if k in layout.derived else F.col(k) for k in layout.replace_by])
+            kept = stored.join(rows.select(keys.alias("__replaced")).distinct(), keys.eqNullSafe(F.col("__replaced")), "left_anti")
+            return self.replace(table, kept.unionByName(rows.select(*stored.columns)))
         target = self.location(table, versions[-1])
         self._forget(table)
         (
