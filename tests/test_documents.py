@@ -3,11 +3,13 @@
 import datetime as dt
 import os
 
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from vellum.operators import documents as docs
 from vellum.schemas import ENTITIES
 from vellum.sources.files import list_objects, move_files
+from vellum.sources.listing import StoredFiles
 
 T = dt.datetime(2024, 1, 1)
 LISTING = "path string, file_name string, size_bytes bigint, page1_text string, fetch_error string"
@@ -160,6 +162,19 @@ def test_preflight_names_the_first_empty_input(spark):
     assert docs.preflight(one, one, none).first()["failed_check"] == "landing"
 
 
+def test_each_deep_folder_is_looked_into_once(scratch, monkeypatch):
+    paths = [f"in/{year}/{month}/O{n}/{n}.pdf" for year in (1, 2) for month in (1, 2) for n in range(20)] + ["in/a.pdf", "in/1/b.pdf", "in/1/1/c.pdf"]
+    for path in paths:
+        _touch(scratch, path)
+    looks, select = [], fs.FileSelector
+    monkeypatch.setattr(fs, "FileSelector", lambda folder, **options: looks.append(folder) or select(folder, **options))
+    reader = StoredFiles({"root": f"file://{scratch}", "prefix": "in", "shares": "4"}).reader(None)
+    found = [row[0] for share in reader.partitions() for row in reader.read(share)]
+    assert sorted(found) == sorted(paths)
+    deep = [folder for folder in looks if "/O" in folder.removeprefix(scratch)]
+    assert len(deep) == len(set(deep)) == 80
+
+
 def test_fetch_reads_bytes_on_executors_and_reports_missing_files(spark, scratch):
     store = os.path.join(scratch, "store")
     _touch(store, "landing/pdfs/a.pdf", "Order ID: O1")

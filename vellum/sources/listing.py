@@ -3,8 +3,9 @@
     spark.dataSource.register(StoredFiles)
     spark.read.format("stored_files").option("root", uri).option("prefix", "landing/pdfs").load()
 
-The names never pass through the driver.  Every task walks the folders and keeps its own share of
-the paths, so one flat folder spreads over all tasks as well as many small ones do.
+The names never pass through the driver.  Every task looks into the upper folders and keeps its own
+share of their files and of the folders below, so a flat folder spreads over all tasks.  What lies in
+a lower folder belongs to one task, and no other looks into it.
 
 A stream looks at the whole store once for every micro-batch, as files may arrive with any name and
 any modification time.  Its offsets number these looks.  A file is therefore seen again and again, and
@@ -19,6 +20,9 @@ from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
+#: So many levels of folders, from the prefix on, are looked into by every task.
+SHARED_LEVELS = 3
+
 SCHEMA = "path string, file_name string, size_bytes bigint, modified_at timestamp"
 
 
@@ -42,13 +46,15 @@ class _Walker:
 
         filesystem, base = pafs.FileSystem.from_uri(self.root)
         base = base.rstrip("/")
-        folders = [f"{base}/{self.prefix}".rstrip("/")]
+        folders = [(f"{base}/{self.prefix}".rstrip("/"), 1)]
         while folders:
-            for item in filesystem.get_file_info(pafs.FileSelector(folders.pop(), allow_not_found=True)):
+            folder, level = folders.pop()
+            for item in filesystem.get_file_info(pafs.FileSelector(folder, allow_not_found=True)):
                 path = item.path[len(base) + 1 :]
-                if item.type == pafs.FileType.Directory:
-                    folders.append(item.path)
-                elif item.type == pafs.FileType.File and zlib.crc32(path.encode()) % self.shares == partition.number:
+                own = level > SHARED_LEVELS or zlib.crc32(path.encode()) % self.shares == partition.number
+                if item.type == pafs.FileType.Directory and (own or level < SHARED_LEVELS):
+                    folders.append((item.path, level + 1))
+                elif item.type == pafs.FileType.File and own:
                     yield path, path.rsplit("/", 1)[-1], item.size, item.mtime
 
 
