@@ -144,6 +144,15 @@ def test_moves_are_real_retry_safe_and_report_failures(spark, scratch):
     assert again == first
 
 
+def test_moves_run_in_many_tasks(spark, scratch):
+    names = [f"{n}.txt" for n in range(200)]
+    for name in names:
+        _touch(scratch, f"in/{name}")
+    plan = spark.createDataFrame([(f"in/{name}", f"out/{name}") for name in names], "source string, destination string")
+    tasks = move_files(plan, f"file://{scratch}").groupBy(F.spark_partition_id().alias("task"), "moved").count().collect()
+    assert sum(r["count"] for r in tasks if r["moved"]) == 200 and len({r["task"] for r in tasks}) == 8
+
+
 def test_listing_keeps_empty_and_underscore_files(spark, scratch):
     store = os.path.join(scratch, "store")
     _touch(store, "landing/pdfs/_a.pdf", "")
@@ -153,15 +162,6 @@ def test_listing_keeps_empty_and_underscore_files(spark, scratch):
     assert got == [("landing/pdfs/_a.pdf", 0), ("landing/pdfs/c.txt", 1), ("landing/pdfs/sub/b.pdf", 1)]
 
 
-def test_preflight_names_the_first_empty_input(spark):
-    one = spark.range(1)
-    none = spark.range(0)
-    assert docs.preflight(one, one, one).first()["failed_check"] is None
-    assert docs.preflight(none, none, none).first()["failed_check"] == "orders"
-    assert docs.preflight(one, none, none).first()["failed_check"] == "manifest"
-    assert docs.preflight(one, one, none).first()["failed_check"] == "landing"
-
-
 def test_each_deep_folder_is_looked_into_once(scratch, monkeypatch):
     paths = [f"in/{year}/{month}/O{n}/{n}.pdf" for year in (1, 2) for month in (1, 2) for n in range(20)] + ["in/a.pdf", "in/1/b.pdf", "in/1/1/c.pdf"]
     for path in paths:
@@ -175,6 +175,15 @@ def test_each_deep_folder_is_looked_into_once(scratch, monkeypatch):
     assert len(deep) == len(set(deep)) == 80
 
 
+def test_preflight_names_the_first_empty_input(spark):
+    one = spark.range(1)
+    none = spark.range(0)
+    assert docs.preflight(one, one, one).first()["failed_check"] is None
+    assert docs.preflight(none, none, none).first()["failed_check"] == "orders"
+    assert docs.preflight(one, none, none).first()["failed_check"] == "manifest"
+    assert docs.preflight(one, one, none).first()["failed_check"] == "landing"
+
+
 def test_fetch_reads_bytes_on_executors_and_reports_missing_files(spark, scratch):
     store = os.path.join(scratch, "store")
     _touch(store, "landing/pdfs/a.pdf", "Order ID: O1")
