@@ -5,9 +5,11 @@ import itertools
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from vellum.operators.approx import order_totals_by_period
 from vellum.operators.incidents import failure_incidents
-from vellum.operators.near_names import near_names
+from vellum.operators.near_names import _with_deletions, near_names
 from vellum.operators.rule_sets import rules_failing_together
 
 
@@ -35,6 +37,14 @@ def test_near_names_equal_comparing_all_pairs(spark):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_deletions_are_neither_broadcast_nor_made_in_one_task(spark):
+    names = spark.range(200).selectExpr("concat('invoice_', id) AS l", "concat('invoice-', id) AS r")
+    found = near_names(names.select("l"), names.select("r"), "l", "r")
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    tasks = _with_deletions(names, "l").select(F.spark_partition_id()).distinct().count()
+    assert tasks == 8 and found.filter("distance = 1").count() >= 200
+
+
 def test_incidents_end_after_a_gap(spark):
     start = dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc)
     at = lambda minutes: start + dt.timedelta(minutes=minutes)
