@@ -152,3 +152,11 @@ def test_quarantine_model_without_history_leaves_files_unscored(spark):
     scored = models.quarantine_risk(listing, empty_index, docs.new_documents(listing, empty_index))
     rows = scored.collect()
     assert rows and all(r["quarantine_risk"] is None for r in rows)
+
+
+def test_identity_clusters_send_no_side_of_a_join_through_the_driver(spark):
+    customers = spark.createDataFrame([("C1", "a@x.example", None), ("C2", "A@x.example", None), ("C3", None, "5550001")], "customer_id string, email string, phone string")
+    clusters = identity.identity_clusters(customers)
+    assert sorted(map(tuple, clusters.collect())) == [("C1", "C1", 2), ("C2", "C1", 2), ("C3", "C3", 1)]
+    plan = clusters._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -9,6 +9,8 @@ Each round's labels are checkpointed to the shared checkpoint folder, which cuts
 lineage and lets a lost executor be recovered from the last round instead of the start.
 A key shared by a huge number of customers is reduced map-side to one label per task, and
 the join back is split by adaptive skew handling, so no group is ever collected.
+Both sides of every join are shuffled: a broadcast would pass all labels through the
+driver in each round.
 """
 
 from __future__ import annotations
@@ -50,15 +52,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     checkpoint_root(nodes.sparkSession)
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
-        key_labels = edges.join(labels, on="node").groupBy("key").agg(F.min("label").alias("key_label"))
-        reached = edges.join(key_labels, on="key").groupBy("node").agg(F.min("key_label").alias("reached"))
-        hopped = labels.join(reached, on="node", how="left").select(
+        key_labels = edges.join(labels.hint("merge"), on="node").groupBy("key").agg(F.min("label").alias("key_label"))
+        reached = edges.join(key_labels.hint("merge"), on="key").groupBy("node").agg(F.min("key_label").alias("reached"))
+        hopped = labels.join(reached.hint("merge"), on="node", how="left").select(
             "node",
             F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"),
             F.col("label").alias("__before"),
         )
         parents = hopped.select(F.col("node").alias("label"), F.col("label").alias("__grand"))
-        updated = hopped.join(parents, on="label", how="left").select(
+        updated = hopped.join(parents.hint("merge"), on="label", how="left").select(
             "node",
             F.least(F.col("label"), F.coalesce(F.col("__grand"), F.col("label"))).alias("label"),
             F.col("__before"),
@@ -76,6 +78,6 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     edges = contact_edges(customers).select(F.col("customer_id").alias("node"), "key")
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, on="label").select(
+    return labels.join(sizes.hint("merge"), on="label").select(
         F.col("node").alias("customer_id"), F.col("label").alias("cluster_id"), "cluster_size"
     )
