@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vellum.operators.merge import curated_view
 from vellum.operators.quality import run_checks
-from vellum.operators.quality_history import extended_history, quality_history
+from vellum.operators.quality_history import _item_sums, extended_history, quality_history
 from vellum.schemas import ENTITIES, raw_table_schema
 
 DAYS = [dt.date(2024, 1, 7) + dt.timedelta(days=7 * i) for i in range(5)]
@@ -60,3 +60,13 @@ def test_extracts_taken_in_one_by_one_give_the_same(spark, raw, expected):
         rows = extended_history(history, extract, curated(raw, before), curated(raw, day), day).collect()
         history = spark.createDataFrame(rows, history.schema)
     assert sorted(map(tuple, history.collect()), key=str) == expected
+
+
+def test_item_amounts_are_read_and_computed_once(spark):
+    never = dt.date(9999, 12, 31)
+    rows = [("O1", DAYS[0], DAYS[1], 2, "5"), ("O1", DAYS[1], never, 1, "5"), ("O2", DAYS[0], never, None, "5"), (None, DAYS[0], never, 1, "5")]
+    items = spark.createDataFrame(rows, "order_id string, starts date, ends date, quantity bigint, price string")
+    sums = _item_sums(items.withColumn("unit_price", F.col("price").cast("decimal(38,9)")))
+    always = dt.date(1000, 1, 1)
+    assert sorted((r[0], r[1], r[2], int(r[3])) for r in sums.collect()) == [("O1", always, DAYS[0], 0), ("O1", DAYS[0], DAYS[1], 10), ("O1", DAYS[1], never, 5)]
+    assert sums._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1

@@ -19,6 +19,7 @@ from vellum.operators import quality
 from vellum.operators.cleanse import cleanse
 from vellum.operators.dedupe import latest_lines
 from vellum.schemas import ENTITIES, INGEST_DATE, Entity
+from vellum.session import materialize
 
 FAILURE = ("table_name", "rule_name", "record_id")
 ALWAYS, NEVER = date(1000, 1, 1), date(9999, 12, 31)
@@ -44,11 +45,12 @@ def _without_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFr
 
 def _item_sums(items: DataFrame) -> DataFrame:
     """Per order, the sum of its items and the span in which it holds, beginning with 0."""
-    valued = items.select("order_id", "starts", "ends", line_amount("quantity", "unit_price").alias("amount")).filter("order_id IS NOT NULL AND amount IS NOT NULL")
-    changes = valued.select("order_id", F.col("starts").alias("day"), "amount").unionByName(
-        valued.filter(F.col("ends") < F.lit(NEVER)).select("order_id", F.col("ends").alias("day"), (-F.col("amount")).alias("amount"))
-    )
-    changes = changes.unionByName(changes.select("order_id").distinct().select("order_id", F.lit(ALWAYS).alias("day"), F.lit(0).cast("decimal(38,9)").alias("amount")))
+    valued = items.filter("order_id IS NOT NULL").select("order_id", "starts", "ends", line_amount("quantity", "unit_price").alias("amount"))
+    amount = F.col("amount")
+    steps = [(F.lit(ALWAYS), F.when(amount.isNotNull(), F.lit(0).cast("decimal(38,9)"))), (F.col("starts"), amount), (F.col("ends"), -amount)]
+    # One row makes all of its changes, so that its amount is computed once.
+    changes = valued.select("order_id", F.inline(F.array(*[F.struct(day.alias("day"), change.cast("decimal(38,9)").alias("amount")) for day, change in steps])))
+    changes = changes.filter(F.col("amount").isNotNull() & (F.col("day") < F.lit(NEVER)))
     by_day = Window.partitionBy("order_id").orderBy("day")
     daily = changes.groupBy("order_id", "day").agg(F.sum("amount").alias("amount"))
     return daily.select(
@@ -60,9 +62,10 @@ def quality_history(raw: dict[str, DataFrame]) -> DataFrame:
     """A row per failure and unbroken run of extracts in which it stands.
 
     ``failing_since`` is the first of these days and ``mended_on`` the day of the extract that ended
-    it, NULL while it stands.  Failures that name no record are left out.
+    it, NULL while it stands.  Failures that name no record are left out.  The versions of each table
+    are stored once, as several checks read them.
     """
-    rows = {name: record_versions(entity, raw[name]) for name, entity in ENTITIES.items()}
+    rows = {name: materialize(record_versions(entity, raw[name]), f"{name}-versions") for name, entity in ENTITIES.items()}
     orders = rows["orders"]
     totals = orders.filter(F.col("order_total").isNotNull()).select("order_id", "order_total", F.col("starts").alias("from"), F.col("ends").alias("to"))
     overlap = (F.greatest("starts", "from"), F.least("ends", "to"))

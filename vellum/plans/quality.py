@@ -110,7 +110,7 @@ def quality_check_history(spark: SparkSession, tables: str) -> DataFrame:
     The history up to the last extract but one is stored, then the last one is taken into it, as a
     weekly job does.
     """
-    t = Tables(spark, tables)
+    t = Tables(spark, tables, shared=("customers", "orders", "order_items", "payments", "pdf_manifest"))
     raw = {name: t.landing(name) for name in ENTITIES}
     last = reduce(DataFrame.unionByName, [df.agg(F.max(INGEST_DATE).alias("day")) for df in raw.values()]).agg(F.max("day")).first()[0]
     earlier = {name: df.filter(F.col(INGEST_DATE) < F.lit(last)) for name, df in raw.items()}
