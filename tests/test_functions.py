@@ -105,6 +105,13 @@ def test_trailing_line_break_is_not_an_exact_timestamp(spark):
     assert one(spark, parse_utc_timestamp, "2024-01-31T09:30:00\n") is None
 
 
+def test_a_timestamp_is_matched_against_its_pattern_only_once(spark):
+    expression = str(parse_utc_timestamp("v")).lower()
+    assert expression.count("rlike") == 1 and "regexp_extract" not in expression
+    assert one(spark, parse_utc_timestamp, "2024-02-30T09:30:00") is None
+    assert one(spark, lambda c: F.unix_seconds(parse_utc_timestamp(c)), "2024-12-31T23:58:59") == 1735689539
+
+
 def test_invoice_name_rule_rejects_a_trailing_line_break(spark):
     from vellum.operators.documents import name_parts
 
